@@ -52,18 +52,30 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def new_version_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def new_version_path(table_dir: str, tag: str | None = None) -> str:
+    suffix = tag or uuid.uuid4().hex[:8]
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):013d}-{suffix}"
+
+
+def read_all_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Every committed version of an append-only log table, unioned; None when there is none."""
+    paths = committed_versions(spark, table_dir)
+    return spark.read.option("mergeSchema", "false").parquet(*paths) if paths else None
+
+
+def has_tag(spark: SparkSession, table_dir: str, tag: str) -> bool:
+    """Whether a committed version carries ``tag`` (used to make streaming batch writes idempotent)."""
+    return any(p.rstrip("/").endswith(f"-{tag}") for p in committed_versions(spark, table_dir))
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
-                  sort_within: list[str | Column] | None = None) -> str:
+                  sort_within: list[str | Column] | None = None, tag: str | None = None) -> str:
     """Write ``df`` as a new version of the table and return its path.
 
     With ``partition_by`` the files are laid out in ``key=value`` folders; ``sort_within`` sorts
-    the rows inside each written file.
+    the rows inside each written file. ``tag`` names the version (for example a batch id).
     """
-    path = new_version_path(table_dir)
+    path = new_version_path(table_dir, tag)
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
