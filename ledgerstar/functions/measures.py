@@ -8,10 +8,17 @@ the final projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def sorted_small(df: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort a result whose size is bounded by the calendar or a small vocabulary (months, days,
+    bands, categories, countries) in one task, without the sampling job and shuffle of a global
+    ``orderBy``. Results that grow with the data must use ``orderBy`` instead."""
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
+    sorted_small,
     churn_band, churn_band_order, dbl, month_text, pct, profit_sum, ratio, round_half_away, sql_pct, sql_ratio,
     sql_round,
 )
+from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.operators.ranking import with_ntile
 from ledgerstar.sources.tables import read_star
 
@@ -51,11 +53,12 @@ def customer_totals(sales: DataFrame, as_of: str | dt.date | None = None, orders
     """
     aggs = [F.sum("line_total").alias("revenue"), profit_sum().alias("profit"), F.count(F.lit(1)).alias("lines"),
             F.min("invoice_date").alias("first_day"), F.max("invoice_date").alias("last_day")]
+    distinct = {}
     if orders:
-        aggs.append(F.count_distinct("invoice_id").alias("orders"))
+        distinct["orders"] = "invoice_id"
     if products:
-        aggs.append(F.count_distinct("product_id").alias("products"))
-    out = sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*aggs)
+        distinct["products"] = "product_id"
+    out = aggregate_with_distincts(sales.where(F.col("customer_id").isNotNull()), ["customer_id"], aggs, distinct)
     if as_of is not None:
         out = out.withColumn("idle_days", F.datediff(_as_of(as_of), F.col("last_day")))
     return out
@@ -78,7 +81,7 @@ def cohort_retention(sales: DataFrame, max_offset: int = 11) -> DataFrame:
             .select(F.date_format("first_month", "yyyy-MM").alias("cohort_month"), "cohort_size", "month_n",
                     "active_customers",
                     round_half_away(pct("active_customers", "cohort_size"), 1).alias("retention_pct"))
-            .orderBy("cohort_month", "month_n"))
+            .transform(sorted_small, "cohort_month", "month_n"))
 
 
 _COHORT_CTE = """
@@ -112,7 +115,7 @@ def cohort_revenue(sales: DataFrame, max_offset: int = 11) -> DataFrame:
             .select(F.date_format("first_month", "yyyy-MM").alias("cohort_month"), "month_n", "cohort_size",
                     dbl("rev").alias("revenue"),
                     round_half_away(ratio("rev", "cohort_size"), 2).alias("revenue_per_customer"))
-            .orderBy("cohort_month", "month_n"))
+            .transform(sorted_small, "cohort_month", "month_n"))
 
 
 COHORT_REVENUE_SQL = f"""
@@ -139,7 +142,7 @@ def new_vs_returning_monthly(sales: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(~is_new, F.col("revenue"))), zero).alias("ret_rev"))
             .select(F.date_format("month_start", "yyyy-MM").alias("month"), "new_customers", "returning_customers",
                     dbl("new_rev").alias("new_revenue"), dbl("ret_rev").alias("returning_revenue"))
-            .orderBy("month"))
+            .transform(sorted_small, "month"))
 
 
 NEW_VS_RETURNING_MONTHLY_SQL = f"""
@@ -192,7 +195,7 @@ def clv_by_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
                     round_half_away("mean_line", 2).alias("avg_order_value"),
                     round_half_away(ratio("prof", "n_prof"), 2).alias("avg_profit_per_customer"),
                     round_half_away(ratio("days", "customer_count"), 0).alias("avg_lifespan_days"))
-            .orderBy(F.col("avg_clv").desc_nulls_last(), "segment"))
+            .transform(sorted_small, F.col("avg_clv").desc_nulls_last(), "segment"))
 
 
 CLV_BY_SEGMENT_SQL = f"""
@@ -279,7 +282,7 @@ def rfm_segment_summary(sales: DataFrame, customers: DataFrame, as_of: str | dt.
                        round_half_away(ratio("rec", "customers"), 1).alias("avg_recency_days"),
                        round_half_away(ratio("freq", "customers"), 1).alias("avg_frequency"),
                        round_half_away(pct("rev", total), 1).alias("revenue_share_pct"))
-            .orderBy(F.col("revenue").desc(), "rfm_segment"))
+            .transform(sorted_small, F.col("revenue").desc(), "rfm_segment"))
 
 
 _RFM_CTE = """
@@ -340,7 +343,7 @@ def churn_bands(sales: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
             .select("status", "customer_count",
                     round_half_away(ratio("rev", "customer_count"), 2).alias("avg_revenue"),
                     round_half_away(dbl("rev"), 2).alias("total_revenue_at_risk"))
-            .orderBy(churn_band_order("status")))
+            .transform(sorted_small, churn_band_order("status")))
 
 
 _CHURN_CASE = """CASE WHEN idle <= 30 THEN 'Active (0-30 days)' WHEN idle <= 90 THEN 'Warm (31-90 days)'
@@ -366,7 +369,7 @@ def churn_bands_by_country(sales: DataFrame, customers: DataFrame, as_of: str |
     return (per.groupBy("country_code", "status")
             .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("revenue").alias("rev"))
             .select("country_code", "status", "customer_count", round_half_away(dbl("rev"), 2).alias("total_revenue"))
-            .orderBy("country_code", churn_band_order("status")))
+            .transform(sorted_small, "country_code", churn_band_order("status")))
 
 
 CHURN_BANDS_BY_COUNTRY_SQL = f"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerstar.functions.measures import dbl
+from ledgerstar.functions.measures import dbl, sorted_small
 from ledgerstar.plans import customers, kpis, products, regions, revenue
 from ledgerstar.plans.feed import priced_from_catalogue, judged_order_lines, quarantine_order_lines
 from ledgerstar.plans.quality import FACT_COLUMNS, audit_constraints
@@ -62,7 +62,7 @@ def write_sales_partitioned(sales: DataFrame, table_dir: str) -> DataFrame:
     within each partition. Returns (year, month, lines) per stored partition, read back from the files."""
     path = write_version(month_layout(sales), table_dir, ["year", "month"], ["date_key"])
     stored = sales.sparkSession.read.parquet(path)
-    return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("lines")).orderBy("year", "month")
+    return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("lines")).transform(sorted_small, "year", "month")
 
 
 def read_partitioned_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +79,7 @@ def materialize_sales_enriched(star: Star, table_dir: str) -> DataFrame:
     stored = star.sales.sparkSession.read.parquet(path)
     return (stored.groupBy(F.col("invoice_year").alias("year"), F.col("invoice_month").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"), dbl(F.sum("revenue")).alias("revenue"))
-            .orderBy("year", "month"))
+            .transform(sorted_small, "year", "month"))
 
 
 # --------------------------------------------------------------------------- feed merge

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
+    sorted_small,
     dbl, discount_band, discount_band_order, month_text, pct, profit_sum, ratio, round_half_away, sql_pct,
     sql_ratio, sql_round,
 )
+from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.sources.tables import read_star
 
 
@@ -22,9 +24,8 @@ def executive_kpis(sales: DataFrame, currency: str = "EUR") -> DataFrame:
 
     With no lines the counts are 0 and the other values null.
     """
-    g = sales.agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"),
-                  F.count_distinct("invoice_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-                  F.count_distinct("product_id").alias("products"))
+    g = aggregate_with_distincts(sales, [], [F.sum("line_total").alias("rev"), profit_sum().alias("gp")],
+                                 {"orders": "invoice_id", "customers": "customer_id", "products": "product_id"})
     rows = [
         ("Total Revenue", round_half_away(dbl("rev"), 2), currency),
         ("Gross Profit", round_half_away(dbl("gp"), 2), currency),
@@ -53,16 +54,16 @@ UNION ALL SELECT 'Products Sold', CAST(products AS DOUBLE), 'count' FROM g
 
 def month_over_month(sales: DataFrame) -> DataFrame:
     """Monthly revenue, profit, orders, buyers and order value with growth against the previous month row."""
-    m = (sales.groupBy(month_text().alias("month"))
-         .agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"),
-              F.count_distinct("invoice_id").alias("orders"), F.count_distinct("customer_id").alias("customers")))
+    m = aggregate_with_distincts(sales.withColumn("month", month_text()), ["month"],
+                                 [F.sum("line_total").alias("rev"), profit_sum().alias("gp")],
+                                 {"orders": "invoice_id", "customers": "customer_id"})
     prev = F.lag("rev").over(Window.orderBy("month"))
     return (m.withColumn("prev", prev)
             .select("month", round_half_away(dbl("rev"), 2).alias("revenue"), round_half_away(dbl("gp"), 2).alias("profit"),
                     "orders", "customers", round_half_away(ratio("rev", "orders"), 2).alias("aov"),
                     dbl("prev").alias("prev_month_revenue"),
                     round_half_away(pct(F.col("rev") - F.col("prev"), "prev"), 1).alias("mom_growth_pct"))
-            .orderBy("month"))
+            .transform(sorted_small, "month"))
 
 
 MONTH_OVER_MONTH_SQL = f"""
@@ -130,7 +131,7 @@ def order_velocity(sales: DataFrame) -> DataFrame:
     return (m.select("month", "total_orders", round_half_away(ratio("rev", "total_orders"), 2).alias("avg_order_value"),
                      round_half_away(ratio("items", "total_orders"), 1).alias("avg_items_per_order"),
                      "unique_buyers", round_half_away(dbl("rev"), 2).alias("total_revenue"))
-            .orderBy("month"))
+            .transform(sorted_small, "month"))
 
 
 ORDER_VELOCITY_SQL = f"""
@@ -152,7 +153,7 @@ def discount_impact(sales: DataFrame, low: float = 10, high: float = 20) -> Data
                      round_half_away(dbl("gp"), 2).alias("gross_profit"),
                      round_half_away(pct("gp", "rev"), 1).alias("margin_pct"),
                      round_half_away(dbl("disc") / 100.0, 2).alias("discount_amount_given"))
-            .orderBy(discount_band_order("discount_band")))
+            .transform(sorted_small, discount_band_order("discount_band")))
 
 
 DISCOUNT_IMPACT_SQL = f"""
@@ -171,11 +172,11 @@ FROM g
 
 def monthly_kpis(sales: DataFrame) -> DataFrame:
     """Headline measures per month: revenue, profit, margin, orders, buyers, products, units, order value."""
-    m = (sales.groupBy(F.year("invoice_date").alias("y"), F.month("invoice_date").alias("month"))
-         .agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"),
-              F.count_distinct("invoice_id").alias("orders"), F.count_distinct("customer_id").alias("active_customers"),
-              F.count_distinct("product_id").alias("products_sold"), F.sum("quantity").alias("units")))
-    return kpi_columns(m).orderBy("year", "month")
+    m = aggregate_with_distincts(
+        sales.withColumn("y", F.year("invoice_date")).withColumn("month", F.month("invoice_date")), ["y", "month"],
+        [F.sum("line_total").alias("rev"), profit_sum().alias("gp"), F.sum("quantity").alias("units")],
+        {"orders": "invoice_id", "active_customers": "customer_id", "products_sold": "product_id"})
+    return kpi_columns(m).transform(sorted_small, "year", "month")
 
 
 def kpi_columns(m: DataFrame) -> DataFrame:
@@ -226,7 +227,7 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
     g = per.groupBy("basket_size").agg(F.count(F.lit(1)).alias("invoices"), F.sum("rev").alias("rev"))
     return (g.select(F.col("basket_size").cast("bigint").alias("basket_size"), "invoices", dbl("rev").alias("revenue"),
                      round_half_away(pct("invoices", F.sum("invoices").over(Window.partitionBy())), 1).alias("share_pct"))
-            .orderBy("basket_size"))
+            .transform(sorted_small, "basket_size"))
 
 
 BASKET_SIZE_DISTRIBUTION_SQL = f"""
@@ -247,7 +248,7 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
     return (g.select("day_of_week", "day_name", "lines", dbl("rev").alias("revenue"), "sales_days",
                      round_half_away(ratio("rev", "sales_days"), 2).alias("avg_daily_revenue"),
                      round_half_away(pct("rev", F.sum("rev").over(Window.partitionBy())), 1).alias("share_pct"))
-            .orderBy("day_of_week"))
+            .transform(sorted_small, "day_of_week"))
 
 
 WEEKDAY_REVENUE_SQL = f"""
@@ -271,7 +272,7 @@ def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.01) -> Data
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_approx"),
                  F.approx_count_distinct("invoice_id", rsd).cast("double").alias("orders_approx"),
                  dbl(F.sum("line_total")).alias("revenue"))
-            .orderBy("month"))
+            .transform(sorted_small, "month"))
 
 
 def run_executive_kpis(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.measures import dbl
+from ledgerstar.functions.measures import dbl, sorted_small
 from ledgerstar.sources.tables import Star, read_star
 
 # Allowed values of the checked customer columns.
@@ -183,7 +183,7 @@ def late_booked_lines(sales: DataFrame, threshold_days: int = 7) -> DataFrame:
     return (g.select("month", "lines", "late_lines",
                      dbl(F.coalesce("late_rev", F.lit(0).cast("decimal(28,2)"))).alias("late_revenue"),
                      "max_delay_days")
-            .orderBy("month"))
+            .transform(sorted_small, "month"))
 
 
 LATE_BOOKED_LINES_SQL = """

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
+    sorted_small,
     dbl, month_text, pct, profit_sum, ratio, round_half_away, sql_pct, sql_ratio, sql_round,
 )
+from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.operators.ranking import top_k_per_group
 from ledgerstar.sources.tables import read_star
 
@@ -34,17 +36,17 @@ def _per_customer(sales: DataFrame) -> DataFrame:
 
 def country_market_share(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, profit, margin, buyers, orders, order value and revenue share per customer country."""
-    g = (sales.join(customers.select("customer_id", "country_code"), "customer_id")
-         .groupBy("country_code")
-         .agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"),
-              F.count_distinct("customer_id").alias("customers"), F.count_distinct("invoice_id").alias("orders")))
+    g = aggregate_with_distincts(
+        sales.join(customers.select("customer_id", "country_code"), "customer_id"), ["country_code"],
+        [F.sum("line_total").alias("rev"), profit_sum().alias("gp")],
+        {"customers": "customer_id", "orders": "invoice_id"})
     total = F.sum("rev").over(Window.partitionBy())
     return (g.select("country_code", country_name(F.col("country_code")).alias("country_name"),
                      round_half_away(dbl("rev"), 2).alias("revenue"), round_half_away(dbl("gp"), 2).alias("gross_profit"),
                      round_half_away(pct("gp", "rev"), 1).alias("margin_pct"), "customers", "orders",
                      round_half_away(ratio("rev", "orders"), 2).alias("avg_order_value"),
                      round_half_away(pct("rev", total), 1).alias("market_share_pct"), F.col("rev").alias("_rev"))
-            .orderBy(F.col("_rev").desc(), "country_code").drop("_rev"))
+            .transform(sorted_small, F.col("_rev").desc(), "country_code").drop("_rev"))
 
 
 COUNTRY_MARKET_SHARE_SQL = f"""
@@ -74,7 +76,7 @@ def country_monthly_trend(sales: DataFrame, customers: DataFrame) -> DataFrame:
          .agg(F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("active_customers")))
     return (g.select("month", "country_code", dbl("rev").alias("revenue"), "active_customers",
                      ratio("rev", "active_customers").alias("revenue_per_customer"))
-            .orderBy("month", "country_code"))
+            .transform(sorted_small, "month", "country_code"))
 
 
 COUNTRY_MONTHLY_TREND_SQL = """
@@ -96,7 +98,7 @@ def top_cities_per_country(sales: DataFrame, customers: DataFrame, n: int = 5) -
     top = top_k_per_group(g, ["country_code"], [F.col("rev").desc(), F.col("city").asc_nulls_last()], n, "city_rank")
     return (top.select("country_code", "city", round_half_away(dbl("rev"), 2).alias("revenue"), "customers",
                        "city_rank")
-            .orderBy("country_code", "city_rank"))
+            .transform(sorted_small, "country_code", "city_rank"))
 
 
 TOP_CITIES_PER_COUNTRY_SQL = f"""
@@ -119,7 +121,7 @@ def segment_share_by_country(sales: DataFrame, customers: DataFrame) -> DataFram
                      round_half_away(ratio("rev", "lines"), 2).alias("avg_line_value"),
                      round_half_away(pct("rev", country_total), 1).alias("segment_share_pct"),
                      F.col("rev").alias("_rev"))
-            .orderBy("country_code", F.col("_rev").desc(), "segment").drop("_rev"))
+            .transform(sorted_small, "country_code", F.col("_rev").desc(), "segment").drop("_rev"))
 
 
 SEGMENT_SHARE_BY_COUNTRY_SQL = f"""
@@ -139,15 +141,15 @@ def sales_rep_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
 
     Reps sharing a name in one region merge, as the grouping is by name.
     """
-    g = (sales.join(reps.select("rep_id", "rep_name", "region"), "rep_id")
-         .groupBy("region", "rep_name")
-         .agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"),
-              F.count_distinct("customer_id").alias("accounts"), F.count_distinct("invoice_id").alias("deals")))
+    g = aggregate_with_distincts(
+        sales.join(reps.select("rep_id", "rep_name", "region"), "rep_id"), ["region", "rep_name"],
+        [F.sum("line_total").alias("rev"), profit_sum().alias("gp")],
+        {"accounts": "customer_id", "deals": "invoice_id"})
     rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("rev").desc()))
     return (g.select("region", "rep_name", dbl("rev").alias("revenue"), dbl("gp").alias("gross_profit"),
                      "accounts", "deals", round_half_away(ratio("rev", "deals"), 2).alias("avg_deal_size"),
                      rank.alias("rank_in_region"))
-            .orderBy("region", "rank_in_region", "rep_name"))
+            .transform(sorted_small, "region", "rank_in_region", "rep_name"))
 
 
 SALES_REP_PERFORMANCE_SQL = f"""
@@ -165,14 +167,14 @@ FROM g ORDER BY region, rank_in_region, rep_name
 
 def rep_monthly_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
     """Monthly revenue, deals and accounts per rep, ranked within the rep's region each month."""
-    g = (sales.join(reps.select("rep_id", "rep_name", "region"), "rep_id")
-         .groupBy("rep_id", month_text().alias("month"), "rep_name", "region")
-         .agg(F.sum("line_total").alias("rev"), F.count_distinct("invoice_id").alias("deals"),
-              F.count_distinct("customer_id").alias("accounts")))
+    g = aggregate_with_distincts(
+        sales.join(reps.select("rep_id", "rep_name", "region"), "rep_id").withColumn("month", month_text()),
+        ["rep_id", "month", "rep_name", "region"], [F.sum("line_total").alias("rev")],
+        {"deals": "invoice_id", "accounts": "customer_id"})
     rank = F.rank().over(Window.partitionBy("region", "month").orderBy(F.col("rev").desc()))
     return (g.select("rep_id", "month", "rep_name", "region", dbl("rev").alias("revenue"), "deals", "accounts",
                      rank.alias("rank_in_region"))
-            .orderBy("month", "region", "rank_in_region", "rep_id"))
+            .transform(sorted_small, "month", "region", "rank_in_region", "rep_id"))
 
 
 REP_MONTHLY_PERFORMANCE_SQL = """

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
+    sorted_small,
     dbl, month_text, pct, profit_sum, ratio, round_half_away, sql_pct, sql_ratio, sql_round,
 )
+from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.sources.tables import read_star
 
 
@@ -22,11 +24,10 @@ def monthly_revenue_yoy(sales: DataFrame, periods: int = 12) -> DataFrame:
     The lag counts rows, not calendar months: a month without sales shifts the comparison.
     gross_profit is Σ revenue − Σ cost (null costs skipped).
     """
-    monthly = (sales
-               .groupBy(F.year("invoice_date").alias("y"), F.month("invoice_date").alias("month"))
-               .agg(F.sum("line_total").alias("rev"), F.sum("cost_total").alias("cost"),
-                    F.count_distinct("invoice_id").alias("order_count"),
-                    F.count_distinct("customer_id").alias("active_customers")))
+    monthly = aggregate_with_distincts(
+        sales.withColumn("y", F.year("invoice_date")).withColumn("month", F.month("invoice_date")), ["y", "month"],
+        [F.sum("line_total").alias("rev"), F.sum("cost_total").alias("cost")],
+        {"order_count": "invoice_id", "active_customers": "customer_id"})
     prev = F.lag("rev", periods).over(Window.orderBy("y", "month"))
     return (monthly.withColumn("prev", prev)
             .select(F.col("y").cast("string").alias("year"), "month",
@@ -36,7 +37,7 @@ def monthly_revenue_yoy(sales: DataFrame, periods: int = 12) -> DataFrame:
                     round_half_away(pct(F.col("rev") - F.col("cost"), "rev"), 1).alias("margin_pct"),
                     dbl("prev").alias("prev_year_revenue"),
                     round_half_away(pct(F.col("rev") - F.col("prev"), "prev"), 1).alias("yoy_growth_pct"))
-            .orderBy("y", "month"))
+            .transform(sorted_small, "y", "month"))
 
 
 MONTHLY_REVENUE_YOY_SQL = f"""
@@ -70,7 +71,7 @@ def quarterly_revenue_ytd(sales: DataFrame) -> DataFrame:
                      dbl(ytd).alias("ytd_revenue"),
                      round_half_away(pct(F.col("rev") - F.col("cost"), "rev"), 1).alias("margin_pct"),
                      "y", "q")
-            .orderBy("y", "q").drop("y", "q"))
+            .transform(sorted_small, "y", "q").drop("y", "q"))
 
 
 QUARTERLY_REVENUE_YTD_SQL = f"""
@@ -99,7 +100,7 @@ def category_moving_average(sales: DataFrame, products: DataFrame, window: int =
     return (monthly.select("month", "category", dbl("rev").alias("revenue"),
                            round_half_away(ratio(F.sum("rev").over(w), F.count("rev").over(w)), 2)
                            .alias("moving_avg_3m"))
-            .orderBy("category", "month"))
+            .transform(sorted_small, "category", "month"))
 
 
 CATEGORY_MOVING_AVERAGE_SQL = f"""
@@ -128,7 +129,7 @@ def budget_variance(sales: DataFrame, budget: DataFrame) -> DataFrame:
     return (joined.select("year", "month", dbl(b).alias("budget"), dbl("actual").alias("actual"),
                           dbl(F.col("actual") - b).alias("variance"),
                           round_half_away(pct(F.col("actual") - b, b), 1).alias("variance_pct"))
-            .orderBy("year", "month"))
+            .transform(sorted_small, "year", "month"))
 
 
 BUDGET_VARIANCE_SQL = f"""
@@ -159,7 +160,7 @@ def category_monthly_yoy(sales: DataFrame, products: DataFrame) -> DataFrame:
             .select("category", "year", "month", dbl("rev").alias("revenue"),
                     dbl("prev").alias("prev_year_revenue"),
                     round_half_away(pct(F.col("rev") - F.col("prev"), "prev"), 1).alias("yoy_growth_pct"))
-            .orderBy("category", "year", "month"))
+            .transform(sorted_small, "category", "year", "month"))
 
 
 CATEGORY_MONTHLY_YOY_SQL = f"""
@@ -201,7 +202,7 @@ def budget_variance_by_category_region(sales: DataFrame, budget: DataFrame, prod
                     F.when(F.col("b_year").isNull(), F.col("region")).otherwise(F.col("b_region")).alias("region"),
                     dbl(b).alias("budget"), dbl(a).alias("actual"), dbl(a - b).alias("variance"),
                     round_half_away(pct(a - b, b), 1).alias("variance_pct"))
-            .orderBy("year", "month", "category", "region"))
+            .transform(sorted_small, "year", "month", "category", "region"))
 
 
 BUDGET_VARIANCE_BY_CATEGORY_REGION_SQL = f"""
@@ -241,7 +242,7 @@ def revenue_rollup_by_period(sales: DataFrame) -> DataFrame:
                  F.sum("units").alias("units"), level.alias("level"))
             .select("level", "year", "quarter", "month", dbl("rev").alias("revenue"), "orders",
                     F.col("units").cast("bigint").alias("units"))
-            .orderBy(F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(),
+            .transform(sorted_small, F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(),
                      F.col("month").asc_nulls_last()))
 
 
@@ -294,7 +295,7 @@ def revenue_forecast(sales: DataFrame, budget: DataFrame) -> DataFrame:
                     round_half_away(forecast - dbl("budget"), 2).alias("gap"),
                     round_half_away("trend", 2).alias("trend"),
                     round_half_away("seasonal_factor", 4).alias("seasonal_factor"))
-            .orderBy("year", "month"))
+            .transform(sorted_small, "year", "month"))
 
 
 def run_monthly_revenue_yoy(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,20 +27,56 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
-@dataclass(frozen=True)
+STAR_TABLES = {"sales": "fact_sales", "customers": "dim_customer", "products": "dim_product",
+               "reps": "dim_sales_rep", "budget": "fact_budget", "order_lines": "order_lines"}
+
+
 class Star:
-    """The star schema as lazy DataFrames."""
+    """The star schema as lazy DataFrames.
 
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    reps: DataFrame
-    budget: DataFrame
-    dates: DataFrame
-    order_lines: DataFrame | None = None
+    Frames are given directly or loaded on first use by ``loader(role)``, so a report that needs
+    two tables never lists the files of the other four.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame | None):
+        self._loader = loader
+        self._frames = {k: v for k, v in frames.items() if v is not None}
+
+    def _get(self, role: str) -> DataFrame:
+        if role not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"star has no {role} table")
+            self._frames[role] = self._loader(role)
+        return self._frames[role]
+
+    sales = property(lambda self: self._get("sales"))
+    customers = property(lambda self: self._get("customers"))
+    products = property(lambda self: self._get("products"))
+    reps = property(lambda self: self._get("reps"))
+    budget = property(lambda self: self._get("budget"))
+    dates = property(lambda self: self._get("dates"))
+    order_lines = property(lambda self: self._get("order_lines"))
 
     def with_sales(self, sales: DataFrame) -> "Star":
-        return replace(self, sales=sales)
+        return Star(self._loader, **{**self._frames, "sales": sales})
+
+
+FACT_TABLES = ("fact_sales", "order_lines")
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at once.
+
+    A table stored as a few large files with one row group each is read by one task, which then
+    also runs the partial aggregation of every report alone. When the scan has fewer splits than
+    the default parallelism, the rows are dealt round-robin to that many partitions first. A large
+    table already has far more splits than cores and is returned unchanged, so no extra shuffle is
+    added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -48,22 +84,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_star(spark: SparkSession, base_dir: str) -> Star:
-    """Read the six raw tables under ``base_dir`` (``<name>.parquet`` each) and build the calendar."""
+    """The star whose raw tables lie under ``base_dir`` (``<name>.parquet`` each), read on first use, with the calendar."""
     from ledgerstar.functions.calendar import calendar_dimension
 
-    def read(name: str) -> DataFrame:
-        return read_table(spark, name, table_path(base_dir, name))
+    def load(role: str) -> DataFrame:
+        if role == "dates":
+            return calendar_dimension(spark, CALENDAR_START, CALENDAR_END)
+        name = STAR_TABLES[role]
+        df = read_table(spark, name, table_path(base_dir, name))
+        return spread_thin_scan(df) if name in FACT_TABLES else df
 
-    return Star(
-        sales=read("fact_sales"),
-        customers=read("dim_customer"),
-        products=read("dim_product"),
-        reps=read("dim_sales_rep"),
-        budget=read("fact_budget"),
-        dates=calendar_dimension(spark, CALENDAR_START, CALENDAR_END),
-        order_lines=read("order_lines"),
-    )
+    return Star(load)
 
 
 def read_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, "fact_sales", table_path(base_dir, "fact_sales"))
+    return spread_thin_scan(read_table(spark, "fact_sales", table_path(base_dir, "fact_sales")))
