@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.sources import schema as S
 
@@ -69,14 +70,17 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
 
     A table stored as a few large files with one row group each is read by one task, which then
     also runs the partial aggregation of every report alone. When the scan has fewer splits than
-    the default parallelism, the rows are dealt round-robin to that many partitions first. A large
+    the default parallelism, the rows are hashed to that many partitions first. A large
     table already has far more splits than cores and is returned unchanged, so no extra shuffle is
     added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash on the row's position in its file split: deterministic when a task is re-run, and unlike
+    # round-robin it needs no sort of the rows before the shuffle.
+    return (df.withColumn("_spread", F.monotonically_increasing_id())
+            .repartition(target, "_spread").drop("_spread"))
 
 
 def table_path(base_dir: str, name: str) -> str:
