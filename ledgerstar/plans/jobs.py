@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar.functions.measures import dbl, sorted_small
-from ledgerstar.plans import customers, kpis, products, regions, revenue
+from ledgerstar.plans import customers, feed, kpis, products, regions, revenue
 from ledgerstar.plans.feed import priced_from_catalogue, judged_order_lines, quarantine_order_lines
 from ledgerstar.plans.quality import FACT_COLUMNS, audit_constraints
 from ledgerstar.plans.views import sales_enriched
@@ -283,3 +283,72 @@ def run_export_report_pack(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def run_register_views(spark: SparkSession, star_dir: str) -> DataFrame:
     return register_views(read_star(spark, star_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+def _fact_select(alias: str = "") -> str:
+    prefix = f"{alias}." if alias else ""
+    return ", ".join(prefix + c for c in FACT_COLUMNS)
+
+
+_MERGED_SQL = f"""
+merged AS (
+  SELECT {_fact_select()} FROM fact_sales
+  UNION ALL
+  SELECT {_fact_select()} FROM ({feed.INGEST_ORDER_LINES_SQL}))
+"""
+
+APPEND_ORDER_LINES_SQL = f"WITH {_MERGED_SQL} SELECT * FROM merged"
+
+WRITE_SALES_PARTITIONED_SQL = """
+SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS lines
+FROM fact_sales GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MATERIALIZE_SALES_ENRICHED_SQL = """
+SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoice_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(line_total) AS DOUBLE) AS revenue
+FROM fact_sales GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+REFRESH_MONTHLY_KPIS_SQL = (f"WITH {_MERGED_SQL}, "
+                            + kpis.MONTHLY_KPIS_SQL.strip()[len("WITH "):].replace("FROM fact_sales", "FROM merged"))
+
+LOAD_STAR_SQL = f"""
+WITH {_MERGED_SQL}
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_sales_rep', count(*) FROM dim_sales_rep
+UNION ALL SELECT 'fact_budget', count(*) FROM fact_budget
+UNION ALL SELECT 'dim_date', CAST(date_diff('day', DATE '2024-01-01', DATE '2025-12-31') + 1 AS BIGINT)
+UNION ALL SELECT 'fact_sales', count(*) FROM merged
+UNION ALL SELECT 'constraint_audit', CAST(12 AS BIGINT)
+"""
+
+REGISTER_VIEWS_SQL = """
+SELECT 'fact_sales' AS name, CAST(count(*) AS BIGINT) AS row_count FROM fact_sales
+UNION ALL SELECT 'fact_budget', count(*) FROM fact_budget
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_sales_rep', count(*) FROM dim_sales_rep
+UNION ALL SELECT 'dim_date', CAST(date_diff('day', DATE '2024-01-01', DATE '2025-12-31') + 1 AS BIGINT)
+UNION ALL SELECT 'v_sales_enriched', count(*) FROM fact_sales
+UNION ALL SELECT 'v_monthly_kpis', count(DISTINCT date_trunc('month', invoice_date)) FROM fact_sales
+UNION ALL SELECT 'v_customer_360', count(*) FROM dim_customer
+UNION ALL SELECT 'v_product_performance', count(*) FROM dim_product
+"""
+
+
+def _report_sql(name: str) -> str:
+    for module in (revenue, customers, products, regions, kpis):
+        text = getattr(module, name.upper() + "_SQL", None)
+        if text:
+            return text
+    raise KeyError(name)
+
+
+EXPORT_REPORT_PACK_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS report, 'ok' AS status, CAST((SELECT count(*) FROM ({_report_sql(name)})) AS BIGINT) AS row_count"
+    for name in report_pack())
