@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
-    sorted_small,
-    churn_band, churn_band_order, dbl, month_text, pct, profit_sum, ratio, round_half_away, sql_pct, sql_ratio,
-    sql_round,
+    churn_band, churn_band_order, dbl, pct, profit_sum, ratio, round_half_away, sorted_small, sql_pct,
+    sql_ratio, sql_round,
 )
 from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.operators.ranking import with_ntile

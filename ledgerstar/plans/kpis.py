@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
-    sorted_small,
-    dbl, discount_band, discount_band_order, month_text, pct, profit_sum, ratio, round_half_away, sql_pct,
-    sql_ratio, sql_round,
+    dbl, discount_band, discount_band_order, month_text, pct, profit_sum, ratio, round_half_away,
+    sorted_small, sql_pct, sql_ratio, sql_round,
 )
 from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.sources.tables import read_star
