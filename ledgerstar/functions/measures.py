@@ -34,7 +34,7 @@ def round_half_away(c: str | Column, places: int) -> Column:
     """
     x = dbl(c)
     scale = float(10 ** places)
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale) + F.lit(0.0)
+    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale + 0.0
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
