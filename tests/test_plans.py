@@ -27,10 +27,14 @@ def test_no_python_in_plans(spark, sf0001, module):
 
 
 def test_whole_table_rankings_are_range_partitioned(spark, sf0001):
+    """Every single-partition exchange in the RFM and ABC plans carries only per-range counts or sums."""
     star = read_star(spark, sf0001)
     for df in (customers.rfm_scores_all(star.sales, star.customers), products.product_abc(star.sales, star.products)):
-        plan = _plan(df)
-        assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan or "LogicalRDD" in plan
+        lines = _plan(df).splitlines()
+        singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+        assert singles
+        for i in singles:
+            assert "keys=[_range" in lines[i + 1], lines[i + 1]
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
