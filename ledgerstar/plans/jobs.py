@@ -108,8 +108,11 @@ def merge_order_lines(star: Star, table_dir: str) -> MergeResult:
     judged = judged_order_lines(star.order_lines, star.products)
     keys = judged.select(F.col("invoice_id").alias("_inv"), F.col("line_no").alias("_line"))
     match = (F.col("invoice_id") == F.col("_inv")) & (F.col(FEED_KEY) == F.col("_line"))
-    kept = base.join(keys, match, "left_anti")
-    replaced = base.join(keys, match, "left_semi").select(F.col("invoice_date"))
+    # Only rows that came from the feed carry a key, so original fact rows bypass the join entirely
+    # and the anti-join works on feed-sized data rather than the whole fact table.
+    from_feed = base.where(F.col(FEED_KEY).isNotNull())
+    kept = base.where(F.col(FEED_KEY).isNull()).unionByName(from_feed.join(keys, match, "left_anti"))
+    replaced = from_feed.join(keys, match, "left_semi").select(F.col("invoice_date"))
     accepted = (priced_from_catalogue(judged.where(F.col("reason").isNull()))
                 .withColumnRenamed("line_no", FEED_KEY).select(*FACT_COLUMNS, FEED_KEY))
     merged = kept.unionByName(accepted)

@@ -94,3 +94,28 @@ def test_apply_defaults_fills_only_absent_columns(spark, star):
     assert filled.columns == list(FACT_COLUMNS)
     assert filled.where((F.col("discount_pct") != 0) | (F.col("currency") != "EUR")).count() == 0
     assert _same_multiset(jobs.apply_defaults(star.sales, "fact_sales"), star.sales)
+
+
+def test_later_feed_replaces_and_removes_merged_lines(spark):
+    import datetime as dt
+
+    from ledgerstar.sources import schema as S
+    from tests import rows as X
+
+    t = dt.datetime(2025, 7, 2, 9, 0, 0)
+    first = [("RE1", 1, "2025-07-02", "K1", "A1", "V1", "2", "0", "EUR", t),
+             ("RE2", 1, "2025-07-02", "K1", "A1", "V1", "1", "0", "EUR", t)]
+    second = [("RE1", 1, "2025-07-02", "K1", "A1", "V1", "3", "0", "EUR", t + dt.timedelta(hours=1)),
+              ("RE2", 1, "2025-07-02", "K1", "A1", "V1", "0", "0", "EUR", t + dt.timedelta(hours=1))]
+    products = X.products(spark, [("A1", "P1", "Cat", 1)])
+    sales = X.sales(spark, [X.line(invoice_id="OLD", invoice_date="2025-06-30")])
+    table_dir = tempfile.mkdtemp(prefix="merge-")
+    for feed_rows in (first, second):
+        star = X.star(spark, sales, products_df=products)
+        star = star.__class__(sales=star.sales, customers=star.customers, products=star.products, reps=star.reps,
+                              budget=star.budget, dates=star.dates,
+                              order_lines=spark.createDataFrame(feed_rows, S.ORDER_LINES))
+        merged = jobs.merge_order_lines(star, table_dir)
+    out = sorted((r.invoice_id, r.quantity) for r in merged.table.collect())
+    assert out == [("OLD", 1), ("RE1", 3)]
+    assert {(r.year, r.month) for r in merged.touched_months.collect()} == {(2025, 7)}
