@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerstar.functions.measures import dbl, sorted_small
 from ledgerstar.plans import customers, feed, kpis, products, regions, revenue
-from ledgerstar.plans.feed import priced_from_catalogue, judged_order_lines, quarantine_order_lines
+from ledgerstar.plans.feed import priced_from_catalogue, validated_order_lines, quarantine_order_lines
 from ledgerstar.plans.quality import FACT_COLUMNS, audit_constraints
 from ledgerstar.plans.views import sales_enriched
 from ledgerstar.session import new_work_dir
@@ -105,15 +105,15 @@ def merge_order_lines(star: Star, table_dir: str) -> MergeResult:
         base = star.sales.select(*FACT_COLUMNS).withColumn(FEED_KEY, F.lit(None).cast("int"))
     else:
         base = base.select(*FACT_COLUMNS, FEED_KEY)
-    judged = judged_order_lines(star.order_lines, star.products)
-    keys = judged.select(F.col("invoice_id").alias("_inv"), F.col("line_no").alias("_line"))
+    validated = validated_order_lines(star.order_lines, star.products)
+    keys = validated.select(F.col("invoice_id").alias("_inv"), F.col("line_no").alias("_line"))
     match = (F.col("invoice_id") == F.col("_inv")) & (F.col(FEED_KEY) == F.col("_line"))
     # Only rows that came from the feed carry a key, so original fact rows bypass the join entirely
     # and the anti-join works on feed-sized data rather than the whole fact table.
     from_feed = base.where(F.col(FEED_KEY).isNotNull())
     kept = base.where(F.col(FEED_KEY).isNull()).unionByName(from_feed.join(keys, match, "left_anti"))
     replaced = from_feed.join(keys, match, "left_semi").select(F.col("invoice_date"))
-    accepted = (priced_from_catalogue(judged.where(F.col("reason").isNull()))
+    accepted = (priced_from_catalogue(validated.where(F.col("reason").isNull()))
                 .withColumnRenamed("line_no", FEED_KEY).select(*FACT_COLUMNS, FEED_KEY))
     merged = kept.unionByName(accepted)
     path = write_version(month_layout(merged), table_dir, ["year", "month"], ["date_key"])

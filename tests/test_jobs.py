@@ -119,3 +119,13 @@ def test_later_feed_replaces_and_removes_merged_lines(spark):
     out = sorted((r.invoice_id, r.quantity) for r in merged.table.collect())
     assert out == [("OLD", 1), ("RE1", 3)]
     assert {(r.year, r.month) for r in merged.touched_months.collect()} == {(2025, 7)}
+
+
+def test_read_table_csv_with_declared_schema(spark, star):
+    from ledgerstar.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    star.reps.write.mode("overwrite").option("header", True).csv(f"{folder}/reps")
+    back = read_table(spark, "dim_sales_rep", f"{folder}/reps", fmt="csv")
+    assert back.schema == star.reps.schema
+    assert _same_multiset(back, star.reps)
