@@ -125,7 +125,8 @@ def test_read_table_csv_with_declared_schema(spark, star):
     from ledgerstar.sources.tables import read_table
 
     folder = tempfile.mkdtemp(prefix="csv-")
-    star.reps.write.mode("overwrite").option("header", True).csv(f"{folder}/reps")
+    (star.reps.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/reps"))
     back = read_table(spark, "dim_sales_rep", f"{folder}/reps", fmt="csv")
     assert back.schema == star.reps.schema
     assert _same_multiset(back, star.reps)
