@@ -237,9 +237,11 @@ def rfm_scores(sales: DataFrame, customers: DataFrame, as_of: str | dt.date = AS
     recent gets 5), frequency and monetary ascending. They are computed over range partitions
     (``ledgerstar.operators.ranking``), never in a single task.
     """
+    # Only the keys and the three metrics travel through the ranking passes; the semi-join keeps
+    # customers known to the customer table without carrying their (possibly long) names along.
     per = (customer_totals(sales, as_of)
-           .join(customers.select("customer_id", "customer_name", "segment"), "customer_id")
-           .select("customer_id", "customer_name", "segment", F.col("idle_days").alias("recency_days"),
+           .join(customers.select("customer_id"), "customer_id", "left_semi")
+           .select("customer_id", F.col("idle_days").alias("recency_days"),
                    F.col("orders").alias("frequency"), F.col("revenue").alias("monetary_dec")))
     cid = F.col("customer_id")
     scored = with_ntile(per, [F.col("recency_days").desc(), cid.asc()], 5, "r_score", ranges)
@@ -260,9 +262,11 @@ def rfm_segments(sales: DataFrame, customers: DataFrame, as_of: str | dt.date =
 
     Every customer is scored before the limit is applied.
     """
-    return (rfm_scores(sales, customers, as_of)
-            .orderBy(F.col("monetary_dec").desc(), F.col("customer_id").asc())
-            .limit(limit)
+    top = (rfm_scores(sales, customers, as_of)
+           .orderBy(F.col("monetary_dec").desc(), F.col("customer_id").asc())
+           .limit(limit))
+    return (top.join(customers.select("customer_id", "customer_name", "segment"), "customer_id")
+            .transform(sorted_small, F.col("monetary_dec").desc(), F.col("customer_id").asc())
             .select("customer_id", "customer_name", "segment", "recency_days", "frequency",
                     dbl("monetary_dec").alias("monetary"),
                     F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
