@@ -47,11 +47,6 @@ def pct(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(dbl(num) * F.lit(100.0), dbl(den))
 
 
-def revenue_sum(name: str = "line_total") -> Column:
-    """Exact decimal sum of line totals."""
-    return F.sum(name)
-
-
 def profit_sum() -> Column:
     """Σ (line_total − cost_total) over lines with a cost (the difference is null otherwise)."""
     return F.sum(F.col("line_total") - F.col("cost_total"))
@@ -62,12 +57,6 @@ def month_text(date_col: str | Column = "invoice_date") -> Column:
     return F.date_format(col(date_col), "yyyy-MM")
 
 
-def month_index(date_col: str | Column = "invoice_date") -> Column:
-    """Calendar month number year × 12 + month, so that month differences ignore day of month."""
-    d = col(date_col)
-    return F.year(d) * 12 + F.month(d)
-
-
 # Discount bands in percentage points, first match wins; null and anything above 20 fall to the last.
 DISCOUNT_BANDS = ("No Discount", "1-10%", "11-20%", "21%+")
 

@@ -200,10 +200,6 @@ def export_report_pack(star: Star, out_dir: str, names: list[str] | None = None)
 
 # --------------------------------------------------------------------------- views
 
-TABLE_VIEWS = ("fact_sales", "fact_budget", "dim_customer", "dim_product", "dim_sales_rep", "dim_date")
-ANALYTIC_VIEWS = ("v_sales_enriched", "v_monthly_kpis", "v_customer_360", "v_product_performance")
-
-
 def register_views(star: Star) -> DataFrame:
     """Register the star tables and the four analytic views as temporary views for ad hoc SQL and
     return (name, row_count) for each registered name."""
