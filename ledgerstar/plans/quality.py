@@ -1,8 +1,10 @@
 """Data-quality checks on the star: declared constraints, orphans, repeated lines, pricing and booking lag.
 
-Foreign-key checks use one pass over the fact: each dimension contributes its *distinct* keys with
-a marker column through a left join (dimension keys are deduplicated first, so a broken primary
-key cannot multiply fact rows), and a single aggregation counts the unmatched non-null ids.
+Foreign-key checks never join fact lines to a dimension. The fact's ids are first reduced to one
+row per distinct id with its line count (partial aggregation, so a hot id costs one row per task);
+those distinct ids are anti-joined with the dimension's distinct keys, and the counts of the
+unmatched ids are summed. Listing orphan lines joins the lines only with the small set of missing
+ids, which adaptive execution broadcasts once its real size is known.
 """
 
 from __future__ import annotations
@@ -21,26 +23,26 @@ FACT_COLUMNS = ("invoice_id", "invoice_date", "date_key", "customer_id", "produc
                 "unit_price", "discount_pct", "line_total", "cost_total", "currency", "recorded_at")
 
 
-def _key_marker(dim: DataFrame, key: str, fact_key: str, marker: str) -> DataFrame:
-    return dim.select(F.col(key).alias(fact_key)).where(F.col(fact_key).isNotNull()).distinct() \
-        .withColumn(marker, F.lit(True))
+def _distinct_keys(dim: DataFrame, key: str, fact_key: str) -> DataFrame:
+    return dim.select(F.col(key).alias(fact_key)).where(F.col(fact_key).isNotNull()).distinct()
 
 
-def with_dimension_matches(sales: DataFrame, star: Star, date_key: bool = False) -> DataFrame:
-    """The fact lines with boolean ``missing_customer``, ``missing_product``, ``missing_rep`` (and
-    ``missing_date``): true exactly when the id is non-null and has no exact match."""
-    out = (sales
-           .join(_key_marker(star.customers, "customer_id", "customer_id", "_c"), "customer_id", "left")
-           .join(_key_marker(star.products, "product_id", "product_id", "_p"), "product_id", "left")
-           .join(_key_marker(star.reps, "rep_id", "rep_id", "_r"), "rep_id", "left"))
-    if date_key:
-        out = out.join(_key_marker(star.dates, "date_key", "date_key", "_d"), "date_key", "left")
-    out = (out.withColumn("missing_customer", F.col("customer_id").isNotNull() & F.col("_c").isNull())
-           .withColumn("missing_product", F.col("product_id").isNotNull() & F.col("_p").isNull())
-           .withColumn("missing_rep", F.col("rep_id").isNotNull() & F.col("_r").isNull()))
-    if date_key:
-        out = out.withColumn("missing_date", F.col("date_key").isNotNull() & F.col("_d").isNull()).drop("_d")
-    return out.drop("_c", "_p", "_r")
+def missing_keys(sales: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
+    """(id, lines): every non-null fact id with no exact match in the dimension, with its line count."""
+    per_key = sales.where(F.col(fact_key).isNotNull()).groupBy(fact_key).agg(F.count(F.lit(1)).alias("lines"))
+    return per_key.join(_distinct_keys(dim, dim_key, fact_key), fact_key, "left_anti")
+
+
+def with_dimension_matches(sales: DataFrame, star: Star) -> DataFrame:
+    """The fact lines with boolean ``missing_customer``, ``missing_product`` and ``missing_rep``: true
+    exactly when the id is non-null and has no exact match in its dimension."""
+    out = sales
+    for key, dim, flag in (("customer_id", star.customers, "missing_customer"),
+                           ("product_id", star.products, "missing_product"),
+                           ("rep_id", star.reps, "missing_rep")):
+        missing = missing_keys(sales, key, dim, key).select(key, F.lit(True).alias(flag))
+        out = out.join(missing, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return out
 
 
 def _rows(table: str, agg: DataFrame, rules: list[str]) -> DataFrame:
@@ -70,14 +72,15 @@ def audit_constraints(star: Star, countries: tuple[str, ...] = COUNTRY_CODES,
                           F.count_if(F.col("product_name").isNull()).alias("not_null_product_name"))
     r = star.reps.agg(_pk_violations("rep_id").alias("pk_rep_id"))
     d = star.dates.agg(_pk_violations("date_key").alias("pk_date_key"))
-    fk = with_dimension_matches(star.sales, star, date_key=True).agg(
-        F.count_if("missing_customer").alias("fk_customer_id"), F.count_if("missing_product").alias("fk_product_id"),
-        F.count_if("missing_rep").alias("fk_rep_id"), F.count_if("missing_date").alias("fk_date_key"))
-    return (_rows("dim_customer", c, ["pk_customer_id", "not_null_customer_name", "check_country_code", "check_segment"])
-            .unionByName(_rows("dim_product", p, ["pk_product_id", "not_null_product_name"]))
-            .unionByName(_rows("dim_sales_rep", r, ["pk_rep_id"]))
-            .unionByName(_rows("dim_date", d, ["pk_date_key"]))
-            .unionByName(_rows("fact_sales", fk, ["fk_customer_id", "fk_product_id", "fk_rep_id", "fk_date_key"])))
+    out = (_rows("dim_customer", c, ["pk_customer_id", "not_null_customer_name", "check_country_code", "check_segment"])
+           .unionByName(_rows("dim_product", p, ["pk_product_id", "not_null_product_name"]))
+           .unionByName(_rows("dim_sales_rep", r, ["pk_rep_id"]))
+           .unionByName(_rows("dim_date", d, ["pk_date_key"])))
+    for rule, key, dim in (("fk_customer_id", "customer_id", star.customers), ("fk_product_id", "product_id", star.products),
+                           ("fk_rep_id", "rep_id", star.reps), ("fk_date_key", "date_key", star.dates)):
+        lines = missing_keys(star.sales, key, dim, key).agg(F.coalesce(F.sum("lines"), F.lit(0)).alias(rule))
+        out = out.unionByName(_rows("fact_sales", lines, [rule]))
+    return out
 
 
 AUDIT_CONSTRAINTS_SQL = """
