@@ -21,6 +21,12 @@ def aggregate_with_distincts(df: DataFrame, keys: list[str], aggs: list[Column],
     each ``alias: column`` in ``distinct``, the exact number of distinct non-null values."""
     parts = [df.groupBy(*keys).agg(*aggs)] if aggs else []
     parts += [df.groupBy(*keys).agg(F.count_distinct(c).alias(alias)) for alias, c in distinct.items()]
+    return combine_by_key(parts, keys)
+
+
+def combine_by_key(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Combine per-key results that each carry their own value columns (one row per key in each part)
+    into one row per key: union, then collapse by key. Null keys stay groups of their own."""
     if len(parts) == 1:
         return parts[0]
     out = parts[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.measures import (
     dbl, month_text, pct, profit_sum, ratio, round_half_away, sorted_small, sql_pct, sql_ratio, sql_round,
 )
-from ledgerstar.operators.aggregates import aggregate_with_distincts
+from ledgerstar.operators.aggregates import aggregate_with_distincts, combine_by_key
 from ledgerstar.operators.ranking import top_k_per_group
 from ledgerstar.sources.tables import read_star
 
@@ -35,10 +35,17 @@ def _per_customer(sales: DataFrame) -> DataFrame:
 
 def country_market_share(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, profit, margin, buyers, orders, order value and revenue share per customer country."""
-    g = aggregate_with_distincts(
-        sales.join(customers.select("customer_id", "country_code"), "customer_id"), ["country_code"],
-        [F.sum("line_total").alias("rev"), profit_sum().alias("gp")],
-        {"customers": "customer_id", "orders": "invoice_id"})
+    # Sums and buyers from one row per customer; orders from distinct (customer, invoice) pairs, since
+    # an invoice is counted once per country even if it spans customers. No line meets the join.
+    country = customers.select("customer_id", "country_code")
+    known = sales.where(F.col("customer_id").isNotNull())
+    per_customer = (known.groupBy("customer_id").agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"))
+                    .join(country, "customer_id")
+                    .groupBy("country_code").agg(F.sum("rev").alias("rev"), F.sum("gp").alias("gp"),
+                                                 F.count(F.lit(1)).alias("customers")))
+    orders = (known.select("customer_id", "invoice_id").distinct().join(country, "customer_id")
+              .groupBy("country_code").agg(F.count_distinct("invoice_id").alias("orders")))
+    g = combine_by_key([per_customer, orders], ["country_code"])
     total = F.sum("rev").over(Window.partitionBy())
     return (g.select("country_code", country_name(F.col("country_code")).alias("country_name"),
                      round_half_away(dbl("rev"), 2).alias("revenue"), round_half_away(dbl("gp"), 2).alias("gross_profit"),
@@ -140,10 +147,19 @@ def sales_rep_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
 
     Reps sharing a name in one region merge, as the grouping is by name.
     """
-    g = aggregate_with_distincts(
-        sales.join(reps.select("rep_id", "rep_name", "region"), "rep_id"), ["region", "rep_name"],
-        [F.sum("line_total").alias("rev"), profit_sum().alias("gp")],
-        {"accounts": "customer_id", "deals": "invoice_id"})
+    # Sums from one row per rep; accounts and deals from distinct (rep, id) pairs. Reps sharing a
+    # name in one region merge, so distinct ids are still counted at the (region, name) grain.
+    names = reps.select("rep_id", "rep_name", "region")
+    per_rep = (sales.groupBy("rep_id").agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"))
+               .join(names, "rep_id")
+               .groupBy("region", "rep_name").agg(F.sum("rev").alias("rev"), F.sum("gp").alias("gp")))
+    parts = [per_rep]
+    for alias, c in (("accounts", "customer_id"), ("deals", "invoice_id")):
+        pairs = sales.where(F.col(c).isNotNull()).select("rep_id", c).distinct().join(names, "rep_id")
+        parts.append(pairs.groupBy("region", "rep_name").agg(F.count_distinct(c).alias(alias)))
+    g = (combine_by_key(parts, ["region", "rep_name"])
+         .withColumn("accounts", F.coalesce("accounts", F.lit(0)))
+         .withColumn("deals", F.coalesce("deals", F.lit(0))))
     rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("rev").desc()))
     return (g.select("region", "rep_name", dbl("rev").alias("revenue"), dbl("gp").alias("gross_profit"),
                      "accounts", "deals", round_half_away(ratio("rev", "deals"), 2).alias("avg_deal_size"),

@@ -200,3 +200,10 @@ def test_currency_conversion_carries_rates_forward(spark):
     out = revenue_in_reporting_currency(X.sales(spark, rows), rates).collect()
     assert [(r.month, r.lines, r.foreign_lines, r.unconverted_lines, r.revenue) for r in out] == [
         ("2024-01", 4, 3, 1, 225.0)]
+
+
+def test_rep_without_known_customers_has_zero_accounts(spark):
+    rows = [X.line(invoice_id="a", customer_id=None, rep_id="V1"), X.line(invoice_id="b", customer_id="K1", rep_id="V2")]
+    reps_df = X.reps(spark, [("V1", "Anna", "DE-Nord"), ("V2", "Bert", "DE-Nord")])
+    out = {r.rep_name: (r.accounts, r.deals) for r in G.sales_rep_performance(X.sales(spark, rows), reps_df).collect()}
+    assert out == {"Anna": (0, 1), "Bert": (1, 1)}
