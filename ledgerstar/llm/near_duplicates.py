@@ -10,7 +10,6 @@ untouched by d differing bits, so no link is lost.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.columns import add_columns, quoted
 from ledgerstar.llm.components import connected_components
-from ledgerstar.llm.simhash import majority_bits
+from ledgerstar.llm.simhash import block_masks, majority_bits
 from ledgerstar.session import checkpoint_root
 
 SHINGLE_WORDS, MAX_BITS, PIVOTS, SEED = 3, 2, 16, 42
@@ -55,19 +54,10 @@ def pivot_table(fingerprints: DataFrame, pivots: int = PIVOTS) -> DataFrame:
                                       for i, p in enumerate(references)))
 
 
-def _block_mask(blocks: tuple[int, ...], of: int) -> int:
-    """Signed 64-bit mask of the given ones of ``of`` nearly equal blocks of bits."""
-    edges = [64 * i // of for i in range(of + 1)]
-    mask = sum((1 << edges[b + 1]) - (1 << edges[b]) for b in blocks)
-    return mask - (1 << 64) if mask >> 63 else mask
-
-
 def close_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS, pivots: int = PIVOTS) -> DataFrame:
     """(a, b) with a < b: all pairs of the distinct ``simhash`` values within ``max_bits`` bits."""
-    of = max_bits + 2
-    masks = [_block_mask(equal, of) for equal in combinations(range(of), of - max_bits)]
     keyed = (pivot_table(fingerprints, pivots)
-             .withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
+             .withColumn("mask", F.explode(F.array(*map(F.lit, block_masks(max_bits, max_bits + 2)))))
              .withColumn("block", F.col("simhash").bitwiseAND(F.col("mask"))))
     left, right = keyed.alias("l"), keyed.alias("r")
     near = reduce(lambda x, y: x & y, (F.abs(F.col(f"l.p{i}") - F.col(f"r.p{i}")) <= max_bits for i in range(pivots)))

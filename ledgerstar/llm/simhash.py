@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 
 # Four 16-bit counters lie in one 64-bit word; a run of this many votes of the largest weight fits one.
@@ -38,3 +40,14 @@ def majority_bits(hashes: list[int], weights: list[int] | None, sizes: list[int]
             counts = np.add.reduceat(((sums >> np.uint64(16 * lane)) & np.uint64(_COUNTER)).astype(np.int64), first)
             out[full] |= (2 * counts > total).astype(np.uint64) << np.uint64(shift + 16 * lane)
     return out
+
+
+def block_masks(max_bits: int, blocks: int) -> list[int]:
+    """Signed 64-bit masks: every choice of all but ``max_bits`` of ``blocks`` nearly equal blocks of bits.
+
+    Two fingerprints that differ in at most ``max_bits`` bits are equal under one of the masks at least.
+    """
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [sum((1 << edges[b + 1]) - (1 << edges[b]) for b in chosen)
+             for chosen in combinations(range(blocks), blocks - max_bits)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
