@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Rows worked on at once; bounds the memory of a task's intermediate lists.
+_SLICE = 1000
+_held: dict[object, object] = {}
+
+
+def held(key: object, make: Callable[[], object]) -> object:
+    """The object of ``key``, made once per worker process and kept between its tasks.
+
+    A worker keeps one such object only: operators that run one after another don't add up in memory.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def quoted(name: str) -> str:
     """A column name as Spark SQL takes it, dots and backticks included."""
     return "`" + name.replace("`", "``") + "`"
@@ -23,14 +39,23 @@ def add_columns(df: DataFrame, compute: Callable[..., dict[str, object]], inputs
     """
     fields = StructType.fromDDL(schema)
 
-    def batch(*columns: pa.Array) -> pa.Array:
-        made = compute(*(c.to_pylist() for c in columns))
-        return pa.StructArray.from_arrays([_as_array(made[f.name], f.dataType.simpleString()) for f in fields],
-                                          names=[f.name for f in fields])
+    def made_from(columns: tuple[pa.Array, ...]) -> Iterator[pa.Array]:
+        for at in range(0, max(1, len(columns[0])), _SLICE):
+            made = compute(*(c.slice(at, _SLICE).to_pylist() for c in columns))
+            yield pa.StructArray.from_arrays([_as_array(made[f.name], f.dataType.simpleString()) for f in fields],
+                                             names=[f.name for f in fields])
+
+    def single(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            yield from made_from((column,))
+
+    def several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            yield from made_from(columns)
 
     new = {f.name.lower() for f in fields}
     kept = [F.col(quoted(c)) for c in df.columns if c.lower() not in new]
-    made = F.arrow_udf(batch, fields)(*(F.col(quoted(c)) for c in inputs))
+    made = F.arrow_udf(single if len(inputs) == 1 else several, fields)(*(F.col(quoted(c)) for c in inputs))
     # A column name that no input can have by accident; it is gone after the next select.
     held = "_made_by_add_columns"
     return (df.select(*kept, made.alias(held))

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.columns import add_columns, quoted
+from ledgerstar.llm.columns import add_columns, held, quoted
 
 MAX_EDITS = 0.2  # of an item's words
 MIN_WORDS = 5  # fewer words are ordinary language rather than a benchmark item
@@ -152,17 +152,6 @@ class LeakFinder:
         return found
 
 
-_finders: dict[int, LeakFinder] = {}
-
-
-def _finder(block, max_edits: float) -> LeakFinder:
-    key = hash((tuple(block.value), max_edits))
-    if key not in _finders:
-        _finders.clear()
-        _finders[key] = LeakFinder(block.value, max_edits)
-    return _finders[key]
-
-
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, min_words: int) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size; one pass over the documents is made for each."""
     block, size = [], 0
@@ -181,10 +170,10 @@ def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, min_words: in
 
 
 def _with_leaks(docs: DataFrame, items: list[tuple[int, str]], text_col: str, max_edits: float) -> DataFrame:
-    block = docs.sparkSession.sparkContext.broadcast(items)
+    block, key = docs.sparkSession.sparkContext.broadcast(items), ("leaks", hash((tuple(items), max_edits)))
 
     def compute(texts: list[str | None]) -> dict[str, object]:
-        finder = _finder(block, max_edits)
+        finder = held(key, lambda: LeakFinder(block.value, max_edits))
         return {"leaks": [finder.find(t) for t in texts]}
 
     return add_columns(docs, compute, [text_col], "leaks array<struct<item_id:bigint,edits:bigint>>")

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.columns import add_columns, quoted
+from ledgerstar.llm.columns import add_columns, held, quoted
 
 MODEL_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
@@ -25,8 +25,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _RUN = 48  # longer runs of letters are scored in parts of this length, so that no probability vanishes
 _SCALE = 12.0  # per character, for the same reason; it cancels out between languages
 _FLOOR = 1e-6  # probability of a character that no piece covers
-_CACHED_WORDS = 1 << 19
-_BLOCK = 1 << 17  # words worked on at once
+_CACHED_WORDS = 1 << 18
+_BLOCK = 1 << 15  # words worked on at once
 SAMPLE_DOCS = 600
 
 
@@ -167,17 +167,14 @@ class LanguageModel:
 
     def __init__(self, pieces: list[str], languages: list[str], probabilities: np.ndarray):
         self.pieces, self.languages, self.probabilities = pieces, languages, probabilities
-        self._scorer: LanguageScorer | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_scorer": None}
+        self.key = ("language", hash(probabilities.tobytes()))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """(language, its probability among the languages) of each text; undetermined without letters."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        self._scorer = self._scorer or LanguageScorer(self.pieces, self.probabilities)
-        totals, sizes = self._scorer.score(texts)
+        scorer = held(self.key, lambda: LanguageScorer(self.pieces, self.probabilities))
+        totals, sizes = scorer.score(texts)
         best = totals.argmax(axis=1)
         shares = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         return ([self.languages[b] if n else UNDETERMINED for b, n in zip(best, sizes)],

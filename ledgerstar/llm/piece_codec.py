@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.columns import add_columns
+from ledgerstar.llm.columns import add_columns, held
 
 MODEL_FILE = "piece_bpe_32k.model"
-SPACE = "▁"  # stands for a space inside pieces
+MARK = "▁"  # stands for a space in the model file
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces in the model file
 # Bounds on memory only: a full table is emptied and filled again.
 _CACHED_UNITS, _CACHED_UNIT_CHARS, _CACHED_PAIRS = 1 << 19, 64, 1 << 20
@@ -41,18 +41,19 @@ class PieceCodec:
                 or spec.normalizer_spec.precompiled_charsmap or spec.normalizer_spec.remove_extra_whitespaces
                 or not spec.normalizer_spec.add_dummy_prefix or not spec.normalizer_spec.escape_whitespaces):
             raise ValueError("only BPE models with byte fallback, identity normalisation and a dummy prefix are supported")
-        normal = {p.piece: (i, p.score) for i, p in enumerate(spec.pieces) if p.type == _NORMAL}
-        if any(SPACE in p.lstrip(SPACE) for p in normal):
+        # Spaces are kept as such, which takes half the memory of the mark that stands for them in the file.
+        normal = {p.piece.replace(MARK, " "): (i, p.score) for i, p in enumerate(spec.pieces) if p.type == _NORMAL}
+        if any(" " in p.lstrip(" ") for p in normal):
             raise ValueError("pieces that span words are not supported")
         self._rank = {p: -score for p, (_, score) in normal.items()}
         self._id = {p: i for p, (i, _) in normal.items()}
         self._piece = {i: p for p, i in self._id.items()}
         self._byte = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == _BYTE}
-        self._text = [p.piece.replace(SPACE, " ") if p.type == _NORMAL else "" for p in spec.pieces]
+        self._text = [p.piece.replace(MARK, " ") if p.type == _NORMAL else "" for p in spec.pieces]
         self._bytes_of = {i: b for b, i in self._byte.items()}
         self._unknown = spec.trainer_spec.unk_surface
         self._is_special = np.array([p.type in (_UNKNOWN, _BYTE) for p in spec.pieces])
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs = _Pairs(self)
         self._units: dict[str, tuple[bytes, int]] = {}
         self._automaton = ahocorasick.Automaton()
         for piece, i in self._id.items():
@@ -60,40 +61,34 @@ class PieceCodec:
             if self._merge(piece) == [piece]:
                 self._automaton.add_word(piece, (len(piece), i))
         self._automaton.make_automaton()
-        known = "".join(sorted({c for p in normal for c in p} - {SPACE}))
-        self._split = re.compile(f"{SPACE}+[{re.escape(known)}]*|[{re.escape(known)}]+|[^{SPACE}{re.escape(known)}]+")
+        known = "".join(sorted({c for p in normal for c in p} - {" "}))
+        self._split = re.compile(f" +[{re.escape(known)}]*|[{re.escape(known)}]+|[^ {re.escape(known)}]+")
 
     def _merge(self, text: str) -> list[str]:
         """Plain BPE of a short text: join the best-ranked neighbours, leftmost first, while any can be joined."""
+        def rank(i: int) -> float:
+            return self._rank.get(parts[i] + parts[i + 1], np.inf)
+
         parts = list(text)
-        while len(parts) > 1:
-            best = min(range(len(parts) - 1), key=lambda i: (self._rank.get(parts[i] + parts[i + 1], np.inf), i))
-            if parts[best] + parts[best + 1] not in self._rank:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        ranks = [rank(i) for i in range(len(parts) - 1)]
+        while ranks and (best := min(ranks)) < np.inf:
+            i = ranks.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank(i)
+            if i:
+                ranks[i - 1] = rank(i - 1)
         return parts
 
-    def _compatible(self, left: int, right: int) -> bool:
-        known = self._pairs.get((left, right))
-        if known is None:
-            a, b = self._piece[left], self._piece[right]
-            if len(self._pairs) >= _CACHED_PAIRS:
-                self._pairs.clear()
-            known = self._pairs[left, right] = self._merge(a + b) == [a, b]
-        return known
-
     def _encode_unit(self, unit: str) -> list[int]:
         last = [0] * len(unit)  # token that ends the encoding of each prefix; 0 is no normal piece
-        fits = self._pairs.get
+        pairs = self._pairs
         for end, (length, token) in self._automaton.iter(unit):
             if last[end]:
                 continue
-            if length > end:
-                last[end] = token
-                continue
-            before = last[end - length]
             # A character outside the vocabulary parts its neighbours, so anything fits after it.
-            if not before or (fits((before, token)) or fits((before, token)) is None and self._compatible(before, token)):
+            if length > end or not (before := last[end - length]) or pairs[before << 20 | token]:
                 last[end] = token
         ids: list[int] = []
         end = len(unit) - 1
@@ -119,7 +114,7 @@ class PieceCodec:
         if not text:
             return np.empty(0, dtype=np.int32)
         cached, make = self._units.get, self._unit
-        return np.frombuffer(b"".join([cached(u) or make(u) for u in self._split.findall(SPACE + text.replace(" ", SPACE))]),
+        return np.frombuffer(b"".join([cached(u) or make(u) for u in self._split.findall(" " + text.replace(MARK, " "))]),
                              dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -141,6 +136,21 @@ class PieceCodec:
         return joined[1:] if joined[:1] == " " else joined
 
 
+class _Pairs(dict):
+    """Whether two tokens can stand side by side, by ``left << 20 | right``; tested when first asked for."""
+
+    def __init__(self, codec: PieceCodec):
+        super().__init__()
+        self._codec = codec
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _CACHED_PAIRS:
+            self.clear()
+        a, b = self._codec._piece[pair >> 20], self._codec._piece[pair & 0xFFFFF]
+        self[pair] = fits = self._codec._merge(a + b) == [a, b]
+        return fits
+
+
 def _decode_bytes(run: bytes) -> str:
     """UTF-8 text of a run of byte tokens, one replacement character for each byte that fits nowhere."""
     try:
@@ -149,15 +159,8 @@ def _decode_bytes(run: bytes) -> str:
         return run[:e.start].decode("utf-8") + "�" + _decode_bytes(run[e.start + 1:])
 
 
-_codecs: dict[int, PieceCodec] = {}
-
-
 def _codec(model) -> PieceCodec:
-    """The codec of a broadcast model, built once per worker process."""
-    if model.id not in _codecs:
-        _codecs.clear()
-        _codecs[model.id] = PieceCodec(model.value)
-    return _codecs[model.id]
+    return held(("pieces", model.id), lambda: PieceCodec(model.value))
 
 
 class _Shared:

@@ -14,7 +14,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.llm.columns import add_columns
+from ledgerstar.llm.columns import add_columns, held
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the ranks file's vocabulary parts a text before merging.
@@ -66,9 +66,6 @@ def line_starts(text: str) -> np.ndarray:
     return np.array(starts, dtype=np.int64)
 
 
-_encoders: dict[int, TokenOffsets] = {}
-
-
 def count_section_tokens(docs: DataFrame, text_col: str = "text", starts_col: str | None = None, rule: str = "start",
                          ranks_path: str | None = None) -> DataFrame:
     """``docs`` with ``n_tokens`` of each whole text and ``sections``: start, end (code points) and n_tokens of each.
@@ -84,16 +81,14 @@ def count_section_tokens(docs: DataFrame, text_col: str = "text", starts_col: st
     shared, key = docs.sparkSession.sparkContext.broadcast(ranks), hash(ranks)
 
     def compute(texts: list[str | None], starts: list[list[int] | None] | None = None) -> dict[str, object]:
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = TokenOffsets(shared.value)
+        encoder = held(("ranks", key), lambda: TokenOffsets(shared.value))
         totals, sections = [], []
         for i, text in enumerate(texts):
             if not text:
                 totals.append(0)
                 sections.append([])
                 continue
-            spans = _encoders[key].spans(text)
+            spans = encoder.spans(text)
             edges = line_starts(text) if starts is None else np.array(
                 sorted({0, *(s for s in starts[i] or [] if s is not None and 0 < s < len(text))}), dtype=np.int64)
             counts = allocate(spans, edges, rule)
