@@ -30,7 +30,8 @@ def dbl(c: str | Column) -> Column:
 def round_half_away(c: str | Column, places: int) -> Column:
     """Round a double half away from zero: sign(x) * floor(|x| * 10^n + 0.5) / 10^n.
 
-    The ``+ 0.0`` turns a negative zero into zero. Decimals are better rounded with ``F.round``.
+    For results of floating-point statistics; quotients of money and counts take :func:`rounded_ratio`.
+    The ``+ 0.0`` turns a negative zero into zero.
     """
     x = dbl(c)
     scale = float(10 ** places)
@@ -47,6 +48,23 @@ def pct(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(dbl(num) * F.lit(100.0), dbl(den))
 
 
+def _decimal(c: str | Column) -> Column:
+    return col(c).cast("decimal(24,4)")
+
+
+def rounded_ratio(num: str | Column, den: str | Column, places: int) -> Column:
+    """num / den of decimals or whole numbers, rounded half away from zero; null when den is zero or null.
+
+    The division is decimal, so a quotient that lies exactly between two results is seen as such.
+    """
+    return F.round(F.try_divide(_decimal(num), _decimal(den)), places).cast("double")
+
+
+def rounded_pct(num: str | Column, den: str | Column, places: int) -> Column:
+    """num × 100 / den like :func:`rounded_ratio`."""
+    return F.round(F.try_divide(_decimal(num) * F.lit(100), _decimal(den)), places).cast("double")
+
+
 def profit_sum() -> Column:
     """Σ (line_total − cost_total) over lines with a cost (the difference is null otherwise)."""
     return F.sum(F.col("line_total") - F.col("cost_total"))
@@ -110,3 +128,14 @@ def sql_pct(num: str, den: str) -> str:
 
 def sql_ratio(num: str, den: str) -> str:
     return f"(CAST({num} AS DOUBLE) / NULLIF(CAST({den} AS DOUBLE), 0))"
+
+
+def sql_rounded_ratio(num: str, den: str, places: int) -> str:
+    """num / den rounded half away from zero in whole-number arithmetic, as SQL text; null on a zero divisor."""
+    n, d = (f"CAST(CAST({x} AS DECIMAL(30,4)) * 10000 AS HUGEINT)" for x in (num, den))
+    return (f"(sign({n}) * sign({d}) * ((2 * abs({n}) * {10 ** places} + abs({d})) // NULLIF(2 * abs({d}), 0)) "
+            f"/ {10 ** places}.0 + 0.0)")
+
+
+def sql_rounded_pct(num: str, den: str, places: int) -> str:
+    return sql_rounded_ratio(f"({num}) * 100", den, places)

@@ -13,11 +13,12 @@ join partition the way a range join keyed on currency would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar.functions.measures import sorted_small
+from ledgerstar.sources.tables import read_sales, table_path
 
 RATE_SCHEMA = T.StructType([
     T.StructField("rate_date", T.DateType()),
@@ -52,15 +53,26 @@ def revenue_in_reporting_currency(sales: DataFrame, rates: DataFrame, reporting:
     nothing disappears silently) and revenue (reporting-currency lines as they are plus converted
     foreign lines, exact decimals, rounded half away from zero to cents).
     """
-    daily = daily_rates(rates, sales, reporting).withColumnRenamed("currency", "_cur")
-    lines = sales.select("invoice_date", "line_total", line_currency(reporting).alias("_cur"))
-    joined = lines.join(daily, (lines["_cur"] == daily["_cur"]) & (lines["invoice_date"] == daily["day"]), "left")
-    is_home = lines["_cur"] == reporting
+    lines = sales.select("invoice_date", "line_total", line_currency(reporting).alias("currency"))
+    is_home = F.col("currency") == reporting
+    # Lines in the reporting currency, usually most of them, need no rate and stay out of the join.
+    home = lines.where(is_home).withColumn("rate", F.lit(None).cast("decimal(18,8)"))
+    daily = daily_rates(rates, sales, reporting).withColumnRenamed("day", "invoice_date")
+    foreign = lines.where(~is_home).join(daily, ["currency", "invoice_date"], "left").select(*home.columns)
     converted = F.when(is_home, F.col("line_total").cast("decimal(28,8)")).otherwise(F.col("line_total") * F.col("rate"))
-    g = (joined.groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"))
+    g = (home.unionByName(foreign).groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"))
          .agg(F.count(F.lit(1)).alias("lines"), F.count_if(~is_home).alias("foreign_lines"),
               F.count_if(~is_home & F.col("rate").isNull()).alias("unconverted_lines"),
               F.sum(converted).alias("rev")))
     return (g.select("month", "lines", "foreign_lines", "unconverted_lines",
                      F.round("rev", 2).cast("double").alias("revenue"))
             .transform(sorted_small, "month"))
+
+
+def run_revenue_in_reporting_currency(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Monthly revenue in EUR of the company's own lines and those of the branch that bills in other currencies."""
+    columns = ("invoice_date", "line_total", "currency")
+    branch = spark.read.parquet(table_path(star_dir, "branch_sales"))
+    rates = spark.read.parquet(table_path(star_dir, "exchange_rates"))
+    return revenue_in_reporting_currency(read_sales(spark, star_dir).select(*columns).unionByName(branch.select(*columns)),
+                                         rates.select("rate_date", "currency", F.col("rate_to_eur").alias("rate")))

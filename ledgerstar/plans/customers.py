@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
-    churn_band, churn_band_order, dbl, pct, profit_sum, ratio, round_half_away, sorted_small, sql_pct,
-    sql_ratio, sql_round,
+    churn_band, churn_band_order, dbl, profit_sum, ratio, round_half_away, rounded_pct, rounded_ratio,
+    sorted_small, sql_round, sql_rounded_pct, sql_rounded_ratio,
 )
 from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.operators.ranking import with_ntile
@@ -79,7 +79,7 @@ def cohort_retention(sales: DataFrame, max_offset: int = 11) -> DataFrame:
     return (cells.withColumn("cohort_size", size)
             .select(F.date_format("first_month", "yyyy-MM").alias("cohort_month"), "cohort_size", "month_n",
                     "active_customers",
-                    round_half_away(pct("active_customers", "cohort_size"), 1).alias("retention_pct"))
+                    rounded_pct("active_customers", "cohort_size", 1).alias("retention_pct"))
             .transform(sorted_small, "cohort_month", "month_n"))
 
 
@@ -95,7 +95,7 @@ COHORT_RETENTION_SQL = f"""
 WITH {_COHORT_CTE}
 SELECT strftime(n.cohort, '%Y-%m') AS cohort_month, CAST(sz.cohort_size AS BIGINT) AS cohort_size, n.month_n,
        CAST(count(*) AS BIGINT) AS active_customers,
-       {sql_round(sql_pct('count(*)', 'sz.cohort_size'), 1)} AS retention_pct
+       {sql_rounded_pct('count(*)', 'sz.cohort_size', 1)} AS retention_pct
 FROM n JOIN sz ON n.cohort = sz.cohort
 WHERE n.month_n BETWEEN 0 AND 11
 GROUP BY n.cohort, sz.cohort_size, n.month_n
@@ -113,7 +113,7 @@ def cohort_revenue(sales: DataFrame, max_offset: int = 11) -> DataFrame:
     return (cells.withColumn("cohort_size", size)
             .select(F.date_format("first_month", "yyyy-MM").alias("cohort_month"), "month_n", "cohort_size",
                     dbl("rev").alias("revenue"),
-                    round_half_away(ratio("rev", "cohort_size"), 2).alias("revenue_per_customer"))
+                    rounded_ratio("rev", "cohort_size", 2).alias("revenue_per_customer"))
             .transform(sorted_small, "cohort_month", "month_n"))
 
 
@@ -121,7 +121,7 @@ COHORT_REVENUE_SQL = f"""
 WITH {_COHORT_CTE}
 SELECT strftime(n.cohort, '%Y-%m') AS cohort_month, n.month_n, CAST(sz.cohort_size AS BIGINT) AS cohort_size,
        CAST(sum(n.rev) AS DOUBLE) AS revenue,
-       {sql_round(sql_ratio('sum(n.rev)', 'sz.cohort_size'), 2)} AS revenue_per_customer
+       {sql_rounded_ratio('sum(n.rev)', 'sz.cohort_size', 2)} AS revenue_per_customer
 FROM n JOIN sz ON n.cohort = sz.cohort
 WHERE n.month_n BETWEEN 0 AND 11
 GROUP BY n.cohort, sz.cohort_size, n.month_n
@@ -189,11 +189,11 @@ def clv_by_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
                  F.sum("profit").alias("prof"), F.count("profit").alias("n_prof"),
                  F.sum(F.datediff("last_day", "first_day")).alias("days"))
             .select("segment", "customer_count",
-                    round_half_away(ratio("rev", "customer_count"), 2).alias("avg_clv"),
-                    round_half_away(ratio("ord", "customer_count"), 1).alias("avg_orders"),
+                    rounded_ratio("rev", "customer_count", 2).alias("avg_clv"),
+                    rounded_ratio("ord", "customer_count", 1).alias("avg_orders"),
                     round_half_away("mean_line", 2).alias("avg_order_value"),
-                    round_half_away(ratio("prof", "n_prof"), 2).alias("avg_profit_per_customer"),
-                    round_half_away(ratio("days", "customer_count"), 0).alias("avg_lifespan_days"))
+                    rounded_ratio("prof", "n_prof", 2).alias("avg_profit_per_customer"),
+                    rounded_ratio("days", "customer_count", 0).alias("avg_lifespan_days"))
             .transform(sorted_small, F.col("avg_clv").desc_nulls_last(), "segment"))
 
 
@@ -205,11 +205,11 @@ WITH per AS (
   FROM fact_sales f WHERE f.customer_id IS NOT NULL GROUP BY 1),
 j AS (SELECT per.*, c.segment FROM per JOIN dim_customer c ON per.customer_id = c.customer_id)
 SELECT segment, CAST(count(*) AS BIGINT) AS customer_count,
-       {sql_round(sql_ratio('sum(revenue)', 'count(*)'), 2)} AS avg_clv,
-       {sql_round(sql_ratio('sum(orders)', 'count(*)'), 1)} AS avg_orders,
+       {sql_rounded_ratio('sum(revenue)', 'count(*)', 2)} AS avg_clv,
+       {sql_rounded_ratio('sum(orders)', 'count(*)', 1)} AS avg_orders,
        {sql_round('avg(CAST(revenue AS DOUBLE) / lines)', 2)} AS avg_order_value,
-       {sql_round(sql_ratio('sum(profit)', 'count(profit)'), 2)} AS avg_profit_per_customer,
-       {sql_round(sql_ratio('sum(days)', 'count(*)'), 0)} AS avg_lifespan_days
+       {sql_rounded_ratio('sum(profit)', 'count(profit)', 2)} AS avg_profit_per_customer,
+       {sql_rounded_ratio('sum(days)', 'count(*)', 0)} AS avg_lifespan_days
 FROM j GROUP BY segment ORDER BY avg_clv DESC NULLS LAST, segment
 """
 
@@ -282,60 +282,12 @@ def rfm_segment_summary(sales: DataFrame, customers: DataFrame, as_of: str | dt.
                 F.sum("recency_days").alias("rec"), F.sum("frequency").alias("freq")))
     total = F.sum("rev").over(Window.partitionBy())
     return (seg.select("rfm_segment", "customers", round_half_away(dbl("rev"), 2).alias("revenue"),
-                       round_half_away(ratio("rec", "customers"), 1).alias("avg_recency_days"),
-                       round_half_away(ratio("freq", "customers"), 1).alias("avg_frequency"),
-                       round_half_away(pct("rev", total), 1).alias("revenue_share_pct"))
+                       rounded_ratio("rec", "customers", 1).alias("avg_recency_days"),
+                       rounded_ratio("freq", "customers", 1).alias("avg_frequency"),
+                       rounded_pct("rev", total, 1).alias("revenue_share_pct"))
             .transform(sorted_small, F.col("revenue").desc(), "rfm_segment"))
 
 
-_RFM_CTE = """
-base AS (
-  SELECT f.customer_id, any_value(c.customer_name) AS customer_name, any_value(c.segment) AS segment,
-         CAST(date_diff('day', max(f.invoice_date), DATE '2025-06-30') AS INTEGER) AS recency_days,
-         count(DISTINCT f.invoice_id) AS frequency, sum(f.line_total) AS monetary
-  FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id GROUP BY f.customer_id),
-scored AS (
-  SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r,
-            CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f,
-            CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m
-  FROM base),
-lab AS (
-  SELECT *, CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions'
-                 WHEN r >= 3 AND f >= 3 THEN 'Loyal Customers'
-                 WHEN r >= 4 AND f <= 2 THEN 'New Customers'
-                 WHEN r <= 2 AND f >= 3 THEN 'At Risk'
-                 WHEN r <= 2 AND f <= 2 THEN 'Lost'
-                 ELSE 'Needs Attention' END AS rfm_segment
-  FROM scored)
-"""
-
-RFM_SEGMENTS_SQL = f"""
-WITH {_RFM_CTE}
-SELECT customer_id, customer_name, segment, recency_days, CAST(frequency AS BIGINT) AS frequency,
-       CAST(monetary AS DOUBLE) AS monetary, CAST(r AS VARCHAR) || CAST(f AS VARCHAR) || CAST(m AS VARCHAR) AS rfm_score,
-       rfm_segment
-FROM lab ORDER BY lab.monetary DESC, customer_id LIMIT 50
-"""
-
-RFM_SCORES_ALL_SQL = f"""
-WITH {_RFM_CTE}
-SELECT customer_id, recency_days, CAST(frequency AS BIGINT) AS frequency, CAST(monetary AS DOUBLE) AS monetary,
-       r AS r_score, f AS f_score, m AS m_score, rfm_segment
-FROM lab
-"""
-
-RFM_SEGMENT_SUMMARY_SQL = f"""
-WITH {_RFM_CTE},
-s AS (SELECT rfm_segment, count(*) AS customers, sum(monetary) AS rev, sum(recency_days) AS rec,
-             sum(frequency) AS freq FROM lab GROUP BY 1)
-SELECT rfm_segment, CAST(customers AS BIGINT) AS customers, {sql_round('CAST(rev AS DOUBLE)', 2)} AS revenue,
-       {sql_round(sql_ratio('rec', 'customers'), 1)} AS avg_recency_days,
-       {sql_round(sql_ratio('freq', 'customers'), 1)} AS avg_frequency,
-       {sql_round(sql_pct('rev', 'sum(rev) OVER ()'), 1)} AS revenue_share_pct
-FROM s ORDER BY revenue DESC, rfm_segment
-"""
-
-
 # --------------------------------------------------------------------------- churn
 
 def churn_bands(sales: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
@@ -344,7 +296,7 @@ def churn_bands(sales: DataFrame, as_of: str | dt.date = AS_OF) -> DataFrame:
     return (per.groupBy("status")
             .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("revenue").alias("rev"))
             .select("status", "customer_count",
-                    round_half_away(ratio("rev", "customer_count"), 2).alias("avg_revenue"),
+                    rounded_ratio("rev", "customer_count", 2).alias("avg_revenue"),
                     round_half_away(dbl("rev"), 2).alias("total_revenue_at_risk"))
             .transform(sorted_small, churn_band_order("status")))
 
@@ -359,7 +311,7 @@ WITH per AS (SELECT customer_id, date_diff('day', max(invoice_date), DATE '2025-
              FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY 1),
 b AS (SELECT {_CHURN_CASE} AS status, idle, total FROM per)
 SELECT status, CAST(count(*) AS BIGINT) AS customer_count,
-       {sql_round(sql_ratio('sum(total)', 'count(*)'), 2)} AS avg_revenue,
+       {sql_rounded_ratio('sum(total)', 'count(*)', 2)} AS avg_revenue,
        {sql_round('CAST(sum(total) AS DOUBLE)', 2)} AS total_revenue_at_risk
 FROM b GROUP BY status ORDER BY min(idle)
 """
@@ -396,7 +348,7 @@ def customer_360(sales: DataFrame, customers: DataFrame) -> DataFrame:
                     "registration_date",
                     F.coalesce("orders", F.lit(0)).cast("bigint").alias("total_orders"),
                     dbl("revenue").alias("total_revenue"), dbl("profit").alias("total_profit"),
-                    round_half_away(ratio("revenue", "lines"), 2).alias("avg_line_value"),
+                    rounded_ratio("revenue", "lines", 2).alias("avg_line_value"),
                     F.col("first_day").alias("first_order_date"), F.col("last_day").alias("last_order_date"),
                     F.datediff("last_day", "first_day").alias("customer_tenure_days"),
                     F.coalesce("products", F.lit(0)).cast("bigint").alias("distinct_products")))
@@ -411,7 +363,7 @@ WITH per AS (
 SELECT c.customer_id, c.customer_name, c.company_name, c.city, c.country_code, c.segment, c.registration_date,
        CAST(coalesce(per.orders, 0) AS BIGINT) AS total_orders, CAST(per.revenue AS DOUBLE) AS total_revenue,
        CAST(per.profit AS DOUBLE) AS total_profit,
-       {sql_round(sql_ratio('per.revenue', 'per.lines'), 2)} AS avg_line_value,
+       {sql_rounded_ratio('per.revenue', 'per.lines', 2)} AS avg_line_value,
        per.first_day AS first_order_date, per.last_day AS last_order_date,
        CAST(date_diff('day', per.first_day, per.last_day) AS INTEGER) AS customer_tenure_days,
        CAST(coalesce(per.products, 0) AS BIGINT) AS distinct_products

@@ -11,23 +11,26 @@ each task writes few partition folders, and each file is sorted by date_key.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerstar.functions.calendar import calendar_dimension
 from ledgerstar.functions.measures import dbl, sorted_small
 from ledgerstar.plans import customers, feed, kpis, products, regions, revenue
 from ledgerstar.plans.feed import priced_from_catalogue, validated_order_lines, quarantine_order_lines
 from ledgerstar.plans.quality import FACT_COLUMNS, audit_constraints
 from ledgerstar.plans.views import sales_enriched
-from ledgerstar.session import new_work_dir
+from ledgerstar.session import checkpoint_root, new_work_dir
 from ledgerstar.sources import schema as S
-from ledgerstar.sources.tables import Star, read_star
+from ledgerstar.sources.tables import CALENDAR_END, CALENDAR_START, STAR_TABLES, Star, read_star, table_path
 from ledgerstar.sources.versioned import read_latest, write_version
 
 FEED_KEY = "feed_line_no"
+LOG = logging.getLogger(__name__)
 
 
 # --------------------------------------------------------------------------- defaults
@@ -91,16 +94,17 @@ class MergeResult:
     touched_months: DataFrame  # (year, month) of every month whose lines changed
 
 
-def merge_order_lines(star: Star, table_dir: str) -> MergeResult:
+def merge_order_lines(star: Star, table_dir: str, replace: bool = False) -> MergeResult:
     """Upsert the feed's accepted lines into the sales fact stored under ``table_dir``.
 
-    The first run starts from ``star.sales``; later runs start from the newest stored version.
+    The first run, and every one with ``replace``, starts from ``star.sales``; others start from the
+    newest stored version.
     Feed lines carry their (invoice_id, line_no) key: a stored feed line whose key appears in the
     feed again is replaced by the latest accepted version, or removed when that version is rejected.
     Fact rows that did not come from the feed are never touched. Rerunning gives the same table.
     """
     spark = star.sales.sparkSession
-    base = read_latest(spark, table_dir)
+    base = None if replace else read_latest(spark, table_dir)
     if base is None:
         base = star.sales.select(*FACT_COLUMNS).withColumn(FEED_KEY, F.lit(None).cast("int"))
     else:
@@ -119,7 +123,8 @@ def merge_order_lines(star: Star, table_dir: str) -> MergeResult:
     path = write_version(month_layout(merged), table_dir, ["year", "month"], ["date_key"])
     touched = (accepted.select("invoice_date").unionByName(replaced)
                .select(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")).distinct())
-    return MergeResult(spark.read.parquet(path), path, touched)
+    checkpoint_root(spark)
+    return MergeResult(spark.read.parquet(path), path, touched.checkpoint())
 
 
 def append_order_lines(star: Star, table_dir: str) -> DataFrame:
@@ -183,7 +188,7 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.Struc
 def export_report_pack(star: Star, out_dir: str, names: list[str] | None = None) -> DataFrame:
     """Run the report pack, write each result to ``out_dir/<report>/`` and return the manifest
     (report, status, row_count). A failing report is recorded as 'failed' with 0 rows and the others
-    continue; empty results are written and counted as 0. The manifest is stored in ``out_dir/_manifest``."""
+    continue, with the error in the log; empty results are written and counted as 0. The manifest is stored in ``out_dir/_manifest``."""
     spark = star.sales.sparkSession
     pack = report_pack()
     rows = []
@@ -192,6 +197,7 @@ def export_report_pack(star: Star, out_dir: str, names: list[str] | None = None)
             path = write_version(pack[name](star), f"{out_dir}/{name}")
             rows.append((name, "ok", spark.read.parquet(path).count()))
         except Exception:
+            LOG.exception("report %s failed", name)
             rows.append((name, "failed", 0))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     path = write_version(manifest.coalesce(1), f"{out_dir}/_manifest")
@@ -230,16 +236,19 @@ def load_star(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     reasons, and the constraint audit. Each table is stored as a new version of ``out_dir/<name>``.
     Returns (table_name, row_count) of the seven star tables, counted from the stored files.
     """
-    raw = read_star(spark, raw_dir)
-    star = Star(sales=apply_defaults(raw.sales, "fact_sales"), customers=apply_defaults(raw.customers, "dim_customer"),
-                products=apply_defaults(raw.products, "dim_product"), reps=apply_defaults(raw.reps, "dim_sales_rep"),
-                budget=apply_defaults(raw.budget, "fact_budget"), dates=raw.dates,
-                order_lines=apply_defaults(raw.order_lines, "order_lines"))
+    def load(role: str) -> DataFrame:
+        if role == "dates":
+            return calendar_dimension(spark, CALENDAR_START, CALENDAR_END)
+        name = STAR_TABLES[role]
+        # Read with the file's own columns: the declared schema would turn an absent column into nulls.
+        return apply_defaults(spark.read.parquet(table_path(raw_dir, name)), name)
+
+    star = Star(load)
     written = {}
     for name, df in (("dim_customer", star.customers), ("dim_product", star.products),
                      ("dim_sales_rep", star.reps), ("fact_budget", star.budget), ("dim_date", star.dates)):
         written[name] = write_version(df, f"{out_dir}/{name}")
-    written["fact_sales"] = merge_order_lines(star, f"{out_dir}/fact_sales").path
+    written["fact_sales"] = merge_order_lines(star, f"{out_dir}/fact_sales", replace=True).path
     write_version(quarantine_order_lines(star.order_lines, star.products), f"{out_dir}/order_lines_quarantine")
     written["constraint_audit"] = write_version(audit_constraints(star), f"{out_dir}/constraint_audit")
     counts = [spark.read.parquet(p).select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
@@ -338,16 +347,3 @@ UNION ALL SELECT 'v_monthly_kpis', count(DISTINCT date_trunc('month', invoice_da
 UNION ALL SELECT 'v_customer_360', count(*) FROM dim_customer
 UNION ALL SELECT 'v_product_performance', count(*) FROM dim_product
 """
-
-
-def _report_sql(name: str) -> str:
-    for module in (revenue, customers, products, regions, kpis):
-        text = getattr(module, name.upper() + "_SQL", None)
-        if text:
-            return text
-    raise KeyError(name)
-
-
-EXPORT_REPORT_PACK_SQL = "\nUNION ALL ".join(
-    f"SELECT '{name}' AS report, 'ok' AS status, CAST((SELECT count(*) FROM ({_report_sql(name)})) AS BIGINT) AS row_count"
-    for name in report_pack())

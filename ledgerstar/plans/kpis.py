@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
-    dbl, discount_band, discount_band_order, month_text, pct, profit_sum, ratio, round_half_away,
-    sorted_small, sql_pct, sql_ratio, sql_round,
+    dbl, discount_band, discount_band_order, month_text, profit_sum, round_half_away, rounded_pct,
+    rounded_ratio, sorted_small, sql_round, sql_rounded_pct, sql_rounded_ratio,
 )
 from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.sources.tables import read_star
@@ -28,10 +28,10 @@ def executive_kpis(sales: DataFrame, currency: str = "EUR") -> DataFrame:
     rows = [
         ("Total Revenue", round_half_away(dbl("rev"), 2), currency),
         ("Gross Profit", round_half_away(dbl("gp"), 2), currency),
-        ("Gross Margin %", round_half_away(pct("gp", "rev"), 1), "%"),
+        ("Gross Margin %", rounded_pct("gp", "rev", 1), "%"),
         ("Total Orders", dbl("orders"), "count"),
         ("Active Customers", dbl("customers"), "count"),
-        ("Avg Order Value", round_half_away(ratio("rev", "orders"), 2), currency),
+        ("Avg Order Value", rounded_ratio("rev", "orders", 2), currency),
         ("Products Sold", dbl("products"), "count"),
     ]
     structs = [F.struct(F.lit(k).alias("kpi"), v.alias("value"), F.lit(u).alias("unit")) for k, v, u in rows]
@@ -43,10 +43,10 @@ WITH g AS (SELECT sum(line_total) AS rev, sum(line_total - cost_total) AS gp, co
                   count(DISTINCT customer_id) AS customers, count(DISTINCT product_id) AS products FROM fact_sales)
 SELECT 'Total Revenue' AS kpi, {sql_round('CAST(rev AS DOUBLE)', 2)} AS value, 'EUR' AS unit FROM g
 UNION ALL SELECT 'Gross Profit', {sql_round('CAST(gp AS DOUBLE)', 2)}, 'EUR' FROM g
-UNION ALL SELECT 'Gross Margin %', {sql_round(sql_pct('gp', 'rev'), 1)}, '%' FROM g
+UNION ALL SELECT 'Gross Margin %', {sql_rounded_pct('gp', 'rev', 1)}, '%' FROM g
 UNION ALL SELECT 'Total Orders', CAST(orders AS DOUBLE), 'count' FROM g
 UNION ALL SELECT 'Active Customers', CAST(customers AS DOUBLE), 'count' FROM g
-UNION ALL SELECT 'Avg Order Value', {sql_round(sql_ratio('rev', 'orders'), 2)}, 'EUR' FROM g
+UNION ALL SELECT 'Avg Order Value', {sql_rounded_ratio('rev', 'orders', 2)}, 'EUR' FROM g
 UNION ALL SELECT 'Products Sold', CAST(products AS DOUBLE), 'count' FROM g
 """
 
@@ -59,9 +59,9 @@ def month_over_month(sales: DataFrame) -> DataFrame:
     prev = F.lag("rev").over(Window.orderBy("month"))
     return (m.withColumn("prev", prev)
             .select("month", round_half_away(dbl("rev"), 2).alias("revenue"), round_half_away(dbl("gp"), 2).alias("profit"),
-                    "orders", "customers", round_half_away(ratio("rev", "orders"), 2).alias("aov"),
+                    "orders", "customers", rounded_ratio("rev", "orders", 2).alias("aov"),
                     dbl("prev").alias("prev_month_revenue"),
-                    round_half_away(pct(F.col("rev") - F.col("prev"), "prev"), 1).alias("mom_growth_pct"))
+                    rounded_pct(F.col("rev") - F.col("prev"), "prev", 1).alias("mom_growth_pct"))
             .transform(sorted_small, "month"))
 
 
@@ -72,8 +72,8 @@ WITH m AS (SELECT strftime(invoice_date, '%Y-%m') AS month, sum(line_total) AS r
 l AS (SELECT *, lag(rev) OVER (ORDER BY month) AS prev FROM m)
 SELECT month, {sql_round('CAST(rev AS DOUBLE)', 2)} AS revenue, {sql_round('CAST(gp AS DOUBLE)', 2)} AS profit,
        CAST(orders AS BIGINT) AS orders, CAST(customers AS BIGINT) AS customers,
-       {sql_round(sql_ratio('rev', 'orders'), 2)} AS aov, CAST(prev AS DOUBLE) AS prev_month_revenue,
-       {sql_round(sql_pct('rev - prev', 'prev'), 1)} AS mom_growth_pct
+       {sql_rounded_ratio('rev', 'orders', 2)} AS aov, CAST(prev AS DOUBLE) AS prev_month_revenue,
+       {sql_rounded_pct('rev - prev', 'prev', 1)} AS mom_growth_pct
 FROM l ORDER BY month
 """
 
@@ -91,6 +91,7 @@ def flag_anomalies(daily: DataFrame, warn: float = 1.5, anomaly: float = 2.0, li
     """
     whole = Window.partitionBy()
     scored = (daily.withColumn("mean", F.avg(dbl("rev")).over(whole))
+              .withColumn("total", F.sum("rev").over(whole)).withColumn("days", F.count("rev").over(whole))
               .withColumn("sd", F.stddev_pop(dbl("rev")).over(whole))
               .withColumn("z", F.try_divide(dbl("rev") - F.col("mean"), F.col("sd"))))
     flagged = scored.where(F.abs("z") > warn)
@@ -98,7 +99,7 @@ def flag_anomalies(daily: DataFrame, warn: float = 1.5, anomaly: float = 2.0, li
     if limit is not None:
         out = out.limit(limit)
     return out.select("day", round_half_away(dbl("rev"), 2).alias("revenue"),
-                      round_half_away("mean", 2).alias("avg_daily"), round_half_away("z", 2).alias("z_score"),
+                      rounded_ratio("total", "days", 2).alias("avg_daily"), round_half_away("z", 2).alias("z_score"),
                       F.when(F.abs("z") > anomaly, "ANOMALY").otherwise("WARNING").alias("status"))
 
 
@@ -127,8 +128,8 @@ def order_velocity(sales: DataFrame) -> DataFrame:
     m = (orders.groupBy("month")
          .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("value").alias("rev"), F.sum("items").alias("items"),
               F.count_distinct("customer_id").alias("unique_buyers")))
-    return (m.select("month", "total_orders", round_half_away(ratio("rev", "total_orders"), 2).alias("avg_order_value"),
-                     round_half_away(ratio("items", "total_orders"), 1).alias("avg_items_per_order"),
+    return (m.select("month", "total_orders", rounded_ratio("rev", "total_orders", 2).alias("avg_order_value"),
+                     rounded_ratio("items", "total_orders", 1).alias("avg_items_per_order"),
                      "unique_buyers", round_half_away(dbl("rev"), 2).alias("total_revenue"))
             .transform(sorted_small, "month"))
 
@@ -136,8 +137,8 @@ def order_velocity(sales: DataFrame) -> DataFrame:
 ORDER_VELOCITY_SQL = f"""
 WITH o AS (SELECT strftime(invoice_date, '%Y-%m') AS month, customer_id, invoice_id, sum(line_total) AS value,
                   count(DISTINCT product_id) AS items FROM fact_sales GROUP BY 1, 2, 3)
-SELECT month, CAST(count(*) AS BIGINT) AS total_orders, {sql_round(sql_ratio('sum(value)', 'count(*)'), 2)} AS avg_order_value,
-       {sql_round(sql_ratio('sum(items)', 'count(*)'), 1)} AS avg_items_per_order,
+SELECT month, CAST(count(*) AS BIGINT) AS total_orders, {sql_rounded_ratio('sum(value)', 'count(*)', 2)} AS avg_order_value,
+       {sql_rounded_ratio('sum(items)', 'count(*)', 1)} AS avg_items_per_order,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_buyers, {sql_round('CAST(sum(value) AS DOUBLE)', 2)} AS total_revenue
 FROM o GROUP BY month ORDER BY month
 """
@@ -150,8 +151,8 @@ def discount_impact(sales: DataFrame, low: float = 10, high: float = 20) -> Data
               F.sum(F.col("quantity") * F.col("unit_price") * F.col("discount_pct")).alias("disc")))
     return (g.select("discount_band", "line_items", round_half_away(dbl("rev"), 2).alias("revenue"),
                      round_half_away(dbl("gp"), 2).alias("gross_profit"),
-                     round_half_away(pct("gp", "rev"), 1).alias("margin_pct"),
-                     round_half_away(dbl("disc") / 100.0, 2).alias("discount_amount_given"))
+                     rounded_pct("gp", "rev", 1).alias("margin_pct"),
+                     rounded_ratio("disc", F.lit(100), 2).alias("discount_amount_given"))
             .transform(sorted_small, discount_band_order("discount_band")))
 
 
@@ -163,8 +164,8 @@ WITH g AS (
          sum(quantity * unit_price * discount_pct) AS disc, min(discount_pct) AS lo
   FROM fact_sales GROUP BY 1)
 SELECT discount_band, CAST(line_items AS BIGINT) AS line_items, {sql_round('CAST(rev AS DOUBLE)', 2)} AS revenue,
-       {sql_round('CAST(gp AS DOUBLE)', 2)} AS gross_profit, {sql_round(sql_pct('gp', 'rev'), 1)} AS margin_pct,
-       {sql_round('CAST(disc AS DOUBLE) / 100.0', 2)} AS discount_amount_given
+       {sql_round('CAST(gp AS DOUBLE)', 2)} AS gross_profit, {sql_rounded_pct('gp', 'rev', 1)} AS margin_pct,
+       {sql_rounded_ratio('disc', '100', 2)} AS discount_amount_given
 FROM g
 """
 
@@ -182,9 +183,9 @@ def kpi_columns(m: DataFrame) -> DataFrame:
     """Final columns of the monthly KPI table from (y, month, rev, gp, orders, active_customers,
     products_sold, units)."""
     return m.select(F.col("y").cast("string").alias("year"), "month", dbl("rev").alias("revenue"),
-                    dbl("gp").alias("gross_profit"), round_half_away(pct("gp", "rev"), 1).alias("margin_pct"),
+                    dbl("gp").alias("gross_profit"), rounded_pct("gp", "rev", 1).alias("margin_pct"),
                     "orders", "active_customers", "products_sold", F.col("units").cast("bigint").alias("units_sold"),
-                    round_half_away(ratio("rev", "orders"), 2).alias("avg_order_value"))
+                    rounded_ratio("rev", "orders", 2).alias("avg_order_value"))
 
 
 MONTHLY_KPIS_SQL = f"""
@@ -194,10 +195,10 @@ WITH m AS (SELECT year(invoice_date) AS y, month(invoice_date) AS mo, sum(line_t
                   sum(quantity) AS units
            FROM fact_sales GROUP BY 1, 2)
 SELECT CAST(y AS VARCHAR) AS year, CAST(mo AS INTEGER) AS month, CAST(rev AS DOUBLE) AS revenue,
-       CAST(gp AS DOUBLE) AS gross_profit, {sql_round(sql_pct('gp', 'rev'), 1)} AS margin_pct,
+       CAST(gp AS DOUBLE) AS gross_profit, {sql_rounded_pct('gp', 'rev', 1)} AS margin_pct,
        CAST(orders AS BIGINT) AS orders, CAST(active_customers AS BIGINT) AS active_customers,
        CAST(products_sold AS BIGINT) AS products_sold, CAST(units AS BIGINT) AS units_sold,
-       {sql_round(sql_ratio('rev', 'orders'), 2)} AS avg_order_value
+       {sql_rounded_ratio('rev', 'orders', 2)} AS avg_order_value
 FROM m ORDER BY y, mo
 """
 
@@ -225,7 +226,7 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
            .agg(F.count_distinct("product_id").alias("basket_size"), F.sum("line_total").alias("rev")))
     g = per.groupBy("basket_size").agg(F.count(F.lit(1)).alias("invoices"), F.sum("rev").alias("rev"))
     return (g.select(F.col("basket_size").cast("bigint").alias("basket_size"), "invoices", dbl("rev").alias("revenue"),
-                     round_half_away(pct("invoices", F.sum("invoices").over(Window.partitionBy())), 1).alias("share_pct"))
+                     rounded_pct("invoices", F.sum("invoices").over(Window.partitionBy()), 1).alias("share_pct"))
             .transform(sorted_small, "basket_size"))
 
 
@@ -233,7 +234,7 @@ BASKET_SIZE_DISTRIBUTION_SQL = f"""
 WITH per AS (SELECT invoice_id, count(DISTINCT product_id) AS basket_size, sum(line_total) AS rev FROM fact_sales GROUP BY 1),
 g AS (SELECT basket_size, count(*) AS invoices, sum(rev) AS rev FROM per GROUP BY 1)
 SELECT CAST(basket_size AS BIGINT) AS basket_size, CAST(invoices AS BIGINT) AS invoices, CAST(rev AS DOUBLE) AS revenue,
-       {sql_round(sql_pct('invoices', 'sum(invoices) OVER ()'), 1)} AS share_pct
+       {sql_rounded_pct('invoices', 'sum(invoices) OVER ()', 1)} AS share_pct
 FROM g ORDER BY basket_size
 """
 
@@ -245,8 +246,8 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
                       F.date_format("invoice_date", "EEEE").alias("day_name"))
          .agg(F.sum("lines").alias("lines"), F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("sales_days")))
     return (g.select("day_of_week", "day_name", "lines", dbl("rev").alias("revenue"), "sales_days",
-                     round_half_away(ratio("rev", "sales_days"), 2).alias("avg_daily_revenue"),
-                     round_half_away(pct("rev", F.sum("rev").over(Window.partitionBy())), 1).alias("share_pct"))
+                     rounded_ratio("rev", "sales_days", 2).alias("avg_daily_revenue"),
+                     rounded_pct("rev", F.sum("rev").over(Window.partitionBy()), 1).alias("share_pct"))
             .transform(sorted_small, "day_of_week"))
 
 
@@ -255,8 +256,8 @@ WITH g AS (SELECT CAST(isodow(invoice_date) - 1 AS INTEGER) AS day_of_week, dayn
                   count(*) AS lines, sum(line_total) AS rev, count(DISTINCT invoice_date) AS sales_days
            FROM fact_sales WHERE invoice_date IS NOT NULL GROUP BY 1, 2)
 SELECT day_of_week, day_name, CAST(lines AS BIGINT) AS lines, CAST(rev AS DOUBLE) AS revenue,
-       CAST(sales_days AS BIGINT) AS sales_days, {sql_round(sql_ratio('rev', 'sales_days'), 2)} AS avg_daily_revenue,
-       {sql_round(sql_pct('rev', 'sum(rev) OVER ()'), 1)} AS share_pct
+       CAST(sales_days AS BIGINT) AS sales_days, {sql_rounded_ratio('rev', 'sales_days', 2)} AS avg_daily_revenue,
+       {sql_rounded_pct('rev', 'sum(rev) OVER ()', 1)} AS share_pct
 FROM g ORDER BY day_of_week
 """
 

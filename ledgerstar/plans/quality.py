@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import dbl, sorted_small
+from ledgerstar.session import new_work_dir
 from ledgerstar.sources.tables import Star, read_star
+from ledgerstar.sources.versioned import write_version
 
 # Allowed values of the checked customer columns.
 COUNTRY_CODES = ("DE", "AT", "CH")
@@ -203,8 +205,13 @@ def run_audit_constraints(spark: SparkSession, star_dir: str) -> DataFrame:
     return audit_constraints(read_star(spark, star_dir))
 
 
+def quarantine_orphans(star: Star, quarantine_dir: str) -> DataFrame:
+    """Store the orphan lines as a new version of ``quarantine_dir`` and return them as stored."""
+    return star.sales.sparkSession.read.parquet(write_version(orphan_sales_lines(star), quarantine_dir))
+
+
 def run_orphan_sales_lines(spark: SparkSession, star_dir: str) -> DataFrame:
-    return orphan_sales_lines(read_star(spark, star_dir))
+    return quarantine_orphans(read_star(spark, star_dir), new_work_dir(spark, "sales_quarantine"))
 
 
 def run_repeated_sales_lines(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
-    dbl, month_text, pct, profit_sum, ratio, round_half_away, sorted_small, sql_pct, sql_ratio, sql_round,
+    dbl, month_text, profit_sum, ratio, round_half_away, rounded_pct, rounded_ratio, sorted_small, sql_round,
+    sql_rounded_pct, sql_rounded_ratio,
 )
 from ledgerstar.operators.aggregates import aggregate_with_distincts, combine_by_key
 from ledgerstar.operators.ranking import top_k_per_group
@@ -49,9 +50,9 @@ def country_market_share(sales: DataFrame, customers: DataFrame) -> DataFrame:
     total = F.sum("rev").over(Window.partitionBy())
     return (g.select("country_code", country_name(F.col("country_code")).alias("country_name"),
                      round_half_away(dbl("rev"), 2).alias("revenue"), round_half_away(dbl("gp"), 2).alias("gross_profit"),
-                     round_half_away(pct("gp", "rev"), 1).alias("margin_pct"), "customers", "orders",
-                     round_half_away(ratio("rev", "orders"), 2).alias("avg_order_value"),
-                     round_half_away(pct("rev", total), 1).alias("market_share_pct"), F.col("rev").alias("_rev"))
+                     rounded_pct("gp", "rev", 1).alias("margin_pct"), "customers", "orders",
+                     rounded_ratio("rev", "orders", 2).alias("avg_order_value"),
+                     rounded_pct("rev", total, 1).alias("market_share_pct"), F.col("rev").alias("_rev"))
             .transform(sorted_small, F.col("_rev").desc(), "country_code").drop("_rev"))
 
 
@@ -63,9 +64,9 @@ WITH g AS (
 SELECT country_code,
        CASE country_code WHEN 'DE' THEN 'Deutschland' WHEN 'AT' THEN 'Österreich' WHEN 'CH' THEN 'Schweiz' END AS country_name,
        {sql_round('CAST(rev AS DOUBLE)', 2)} AS revenue, {sql_round('CAST(gp AS DOUBLE)', 2)} AS gross_profit,
-       {sql_round(sql_pct('gp', 'rev'), 1)} AS margin_pct, CAST(customers AS BIGINT) AS customers,
-       CAST(orders AS BIGINT) AS orders, {sql_round(sql_ratio('rev', 'orders'), 2)} AS avg_order_value,
-       {sql_round(sql_pct('rev', 'sum(rev) OVER ()'), 1)} AS market_share_pct
+       {sql_rounded_pct('gp', 'rev', 1)} AS margin_pct, CAST(customers AS BIGINT) AS customers,
+       CAST(orders AS BIGINT) AS orders, {sql_rounded_ratio('rev', 'orders', 2)} AS avg_order_value,
+       {sql_rounded_pct('rev', 'sum(rev) OVER ()', 1)} AS market_share_pct
 FROM g ORDER BY g.rev DESC, country_code
 """
 
@@ -124,8 +125,8 @@ def segment_share_by_country(sales: DataFrame, customers: DataFrame) -> DataFram
          .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("rev").alias("rev"), F.sum("lines").alias("lines")))
     country_total = F.sum("rev").over(Window.partitionBy("country_code"))
     return (g.select("country_code", "segment", "customer_count", dbl("rev").alias("revenue"),
-                     round_half_away(ratio("rev", "lines"), 2).alias("avg_line_value"),
-                     round_half_away(pct("rev", country_total), 1).alias("segment_share_pct"),
+                     rounded_ratio("rev", "lines", 2).alias("avg_line_value"),
+                     rounded_pct("rev", country_total, 1).alias("segment_share_pct"),
                      F.col("rev").alias("_rev"))
             .transform(sorted_small, "country_code", F.col("_rev").desc(), "segment").drop("_rev"))
 
@@ -136,8 +137,8 @@ WITH g AS (
          count(*) AS lines
   FROM fact_sales f JOIN dim_customer c ON f.customer_id = c.customer_id GROUP BY 1, 2)
 SELECT country_code, segment, CAST(customer_count AS BIGINT) AS customer_count, CAST(rev AS DOUBLE) AS revenue,
-       {sql_round(sql_ratio('rev', 'lines'), 2)} AS avg_line_value,
-       {sql_round(sql_pct('rev', 'sum(rev) OVER (PARTITION BY country_code)'), 1)} AS segment_share_pct
+       {sql_rounded_ratio('rev', 'lines', 2)} AS avg_line_value,
+       {sql_rounded_pct('rev', 'sum(rev) OVER (PARTITION BY country_code)', 1)} AS segment_share_pct
 FROM g ORDER BY country_code, g.rev DESC, segment
 """
 
@@ -162,7 +163,7 @@ def sales_rep_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
          .withColumn("deals", F.coalesce("deals", F.lit(0))))
     rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("rev").desc()))
     return (g.select("region", "rep_name", dbl("rev").alias("revenue"), dbl("gp").alias("gross_profit"),
-                     "accounts", "deals", round_half_away(ratio("rev", "deals"), 2).alias("avg_deal_size"),
+                     "accounts", "deals", rounded_ratio("rev", "deals", 2).alias("avg_deal_size"),
                      rank.alias("rank_in_region"))
             .transform(sorted_small, "region", "rank_in_region", "rep_name"))
 
@@ -174,7 +175,7 @@ WITH g AS (
   FROM fact_sales f JOIN dim_sales_rep r ON f.rep_id = r.rep_id GROUP BY 1, 2)
 SELECT region, rep_name, CAST(rev AS DOUBLE) AS revenue, CAST(gp AS DOUBLE) AS gross_profit,
        CAST(accounts AS BIGINT) AS accounts, CAST(deals AS BIGINT) AS deals,
-       {sql_round(sql_ratio('rev', 'deals'), 2)} AS avg_deal_size,
+       {sql_rounded_ratio('rev', 'deals', 2)} AS avg_deal_size,
        CAST(rank() OVER (PARTITION BY region ORDER BY rev DESC) AS INTEGER) AS rank_in_region
 FROM g ORDER BY region, rank_in_region, rep_name
 """

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.measures import (
-    dbl, month_text, pct, ratio, round_half_away, sorted_small, sql_pct, sql_ratio, sql_round,
+    dbl, month_text, round_half_away, rounded_pct, rounded_ratio, sorted_small, sql_rounded_pct,
+    sql_rounded_ratio,
 )
 from ledgerstar.operators.aggregates import aggregate_with_distincts
 from ledgerstar.sources.tables import read_star
@@ -33,9 +34,9 @@ def monthly_revenue_yoy(sales: DataFrame, periods: int = 12) -> DataFrame:
                     dbl("rev").alias("revenue"), dbl("cost").alias("cost"),
                     dbl(F.col("rev") - F.col("cost")).alias("gross_profit"),
                     "order_count", "active_customers",
-                    round_half_away(pct(F.col("rev") - F.col("cost"), "rev"), 1).alias("margin_pct"),
+                    rounded_pct(F.col("rev") - F.col("cost"), "rev", 1).alias("margin_pct"),
                     dbl("prev").alias("prev_year_revenue"),
-                    round_half_away(pct(F.col("rev") - F.col("prev"), "prev"), 1).alias("yoy_growth_pct"))
+                    rounded_pct(F.col("rev") - F.col("prev"), "prev", 1).alias("yoy_growth_pct"))
             .transform(sorted_small, "y", "month"))
 
 
@@ -48,9 +49,9 @@ l AS (SELECT *, lag(rev, 12) OVER (ORDER BY y, mo) AS prev FROM m)
 SELECT CAST(y AS VARCHAR) AS year, CAST(mo AS INTEGER) AS month, CAST(rev AS DOUBLE) AS revenue,
        CAST(cost AS DOUBLE) AS cost, CAST(rev - cost AS DOUBLE) AS gross_profit,
        CAST(order_count AS BIGINT) AS order_count, CAST(active_customers AS BIGINT) AS active_customers,
-       {sql_round(sql_pct('rev - cost', 'rev'), 1)} AS margin_pct,
+       {sql_rounded_pct('rev - cost', 'rev', 1)} AS margin_pct,
        CAST(prev AS DOUBLE) AS prev_year_revenue,
-       {sql_round(sql_pct('rev - prev', 'prev'), 1)} AS yoy_growth_pct
+       {sql_rounded_pct('rev - prev', 'prev', 1)} AS yoy_growth_pct
 FROM l ORDER BY y, mo
 """
 
@@ -68,7 +69,7 @@ def quarterly_revenue_ytd(sales: DataFrame) -> DataFrame:
                      dbl(F.col("rev") - F.col("cost")).alias("gross_profit"),
                      "customers",
                      dbl(ytd).alias("ytd_revenue"),
-                     round_half_away(pct(F.col("rev") - F.col("cost"), "rev"), 1).alias("margin_pct"),
+                     rounded_pct(F.col("rev") - F.col("cost"), "rev", 1).alias("margin_pct"),
                      "y", "q")
             .transform(sorted_small, "y", "q").drop("y", "q"))
 
@@ -81,7 +82,7 @@ WITH q AS (
 SELECT CAST(y AS VARCHAR) AS year, 'Q' || CAST(q AS VARCHAR) AS quarter, CAST(rev AS DOUBLE) AS revenue,
        CAST(rev - cost AS DOUBLE) AS gross_profit, CAST(customers AS BIGINT) AS customers,
        CAST(sum(rev) OVER (PARTITION BY y ORDER BY q) AS DOUBLE) AS ytd_revenue,
-       {sql_round(sql_pct('rev - cost', 'rev'), 1)} AS margin_pct
+       {sql_rounded_pct('rev - cost', 'rev', 1)} AS margin_pct
 FROM q ORDER BY y, q
 """
 
@@ -97,7 +98,7 @@ def category_moving_average(sales: DataFrame, products: DataFrame, window: int =
                .agg(F.sum("line_total").alias("rev")))
     w = Window.partitionBy("category").orderBy("month").rowsBetween(-(window - 1), 0)
     return (monthly.select("month", "category", dbl("rev").alias("revenue"),
-                           round_half_away(ratio(F.sum("rev").over(w), F.count("rev").over(w)), 2)
+                           rounded_ratio(F.sum("rev").over(w), F.count("rev").over(w), 2)
                            .alias("moving_avg_3m"))
             .transform(sorted_small, "category", "month"))
 
@@ -107,7 +108,7 @@ WITH m AS (
   SELECT strftime(f.invoice_date, '%Y-%m') AS month, p.category, sum(f.line_total) AS rev
   FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id GROUP BY 1, 2)
 SELECT month, category, CAST(rev AS DOUBLE) AS revenue,
-       {sql_round(sql_ratio('sum(rev) OVER w', 'count(rev) OVER w'), 2)} AS moving_avg_3m
+       {sql_rounded_ratio('sum(rev) OVER w', 'count(rev) OVER w', 2)} AS moving_avg_3m
 FROM m
 WINDOW w AS (PARTITION BY category ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 ORDER BY category, month
@@ -127,7 +128,7 @@ def budget_variance(sales: DataFrame, budget: DataFrame) -> DataFrame:
     b = F.coalesce(F.col("budget"), F.lit(0).cast("decimal(28,2)"))
     return (joined.select("year", "month", dbl(b).alias("budget"), dbl("actual").alias("actual"),
                           dbl(F.col("actual") - b).alias("variance"),
-                          round_half_away(pct(F.col("actual") - b, b), 1).alias("variance_pct"))
+                          rounded_pct(F.col("actual") - b, b, 1).alias("variance_pct"))
             .transform(sorted_small, "year", "month"))
 
 
@@ -137,7 +138,7 @@ WITH a AS (SELECT CAST(year(invoice_date) AS INTEGER) AS year, CAST(month(invoic
 b AS (SELECT year, month, sum(budget_amount) AS budget FROM fact_budget GROUP BY 1, 2)
 SELECT a.year, a.month, CAST(coalesce(b.budget, 0) AS DOUBLE) AS budget, CAST(a.actual AS DOUBLE) AS actual,
        CAST(a.actual - coalesce(b.budget, 0) AS DOUBLE) AS variance,
-       {sql_round(sql_pct('a.actual - coalesce(b.budget, 0)', 'coalesce(b.budget, 0)'), 1)} AS variance_pct
+       {sql_rounded_pct('a.actual - coalesce(b.budget, 0)', 'coalesce(b.budget, 0)', 1)} AS variance_pct
 FROM a LEFT JOIN b ON a.year = b.year AND a.month = b.month
 ORDER BY a.year, a.month
 """
@@ -158,7 +159,7 @@ def category_monthly_yoy(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (m.join(prev, cond, "left")
             .select("category", "year", "month", dbl("rev").alias("revenue"),
                     dbl("prev").alias("prev_year_revenue"),
-                    round_half_away(pct(F.col("rev") - F.col("prev"), "prev"), 1).alias("yoy_growth_pct"))
+                    rounded_pct(F.col("rev") - F.col("prev"), "prev", 1).alias("yoy_growth_pct"))
             .transform(sorted_small, "category", "year", "month"))
 
 
@@ -168,7 +169,7 @@ WITH m AS (
          sum(f.line_total) AS rev
   FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id GROUP BY 1, 2, 3)
 SELECT m.category, m.year, m.month, CAST(m.rev AS DOUBLE) AS revenue, CAST(p.rev AS DOUBLE) AS prev_year_revenue,
-       {sql_round(sql_pct('m.rev - p.rev', 'p.rev'), 1)} AS yoy_growth_pct
+       {sql_rounded_pct('m.rev - p.rev', 'p.rev', 1)} AS yoy_growth_pct
 FROM m LEFT JOIN m p ON m.category IS NOT DISTINCT FROM p.category AND p.year = m.year - 1 AND p.month = m.month
 ORDER BY m.category, m.year, m.month
 """
@@ -200,7 +201,7 @@ def budget_variance_by_category_region(sales: DataFrame, budget: DataFrame, prod
                     F.when(F.col("b_year").isNull(), F.col("category")).otherwise(F.col("b_category")).alias("category"),
                     F.when(F.col("b_year").isNull(), F.col("region")).otherwise(F.col("b_region")).alias("region"),
                     dbl(b).alias("budget"), dbl(a).alias("actual"), dbl(a - b).alias("variance"),
-                    round_half_away(pct(a - b, b), 1).alias("variance_pct"))
+                    rounded_pct(a - b, b, 1).alias("variance_pct"))
             .transform(sorted_small, "year", "month", "category", "region"))
 
 
@@ -219,7 +220,7 @@ j AS (
   FROM a FULL OUTER JOIN b ON a.year = b.year AND a.month = b.month
        AND a.category IS NOT DISTINCT FROM b.category AND a.region IS NOT DISTINCT FROM b.region)
 SELECT year, month, category, region, CAST(bud AS DOUBLE) AS budget, CAST(act AS DOUBLE) AS actual,
-       CAST(act - bud AS DOUBLE) AS variance, {sql_round(sql_pct('act - bud', 'bud'), 1)} AS variance_pct
+       CAST(act - bud AS DOUBLE) AS variance, {sql_rounded_pct('act - bud', 'bud', 1)} AS variance_pct
 FROM j ORDER BY year, month, category, region
 """
 

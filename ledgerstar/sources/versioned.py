@@ -52,9 +52,12 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def new_version_path(table_dir: str, tag: str | None = None) -> str:
+def new_version_path(spark: SparkSession, table_dir: str, tag: str | None = None) -> str:
+    """A path that sorts after every committed version, even if this machine's clock is behind."""
+    last = latest_version(spark, table_dir)
+    number = int(last.rstrip("/").rpartition("/")[2][len(_PREFIX):].partition("-")[0]) if last else 0
     suffix = tag or uuid.uuid4().hex[:8]
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{int(time.time() * 1000):013d}-{suffix}"
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{max(number + 1, int(time.time() * 1000)):013d}-{suffix}"
 
 
 def read_all_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -75,7 +78,7 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     With ``partition_by`` the files are laid out in ``key=value`` folders; ``sort_within`` sorts
     the rows inside each written file. ``tag`` names the version (for example a batch id).
     """
-    path = new_version_path(table_dir, tag)
+    path = new_version_path(df.sparkSession, table_dir, tag)
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*(partition_by or []), *sort_within)

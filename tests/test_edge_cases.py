@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from ledgerstar.functions.calendar import calendar_dimension
 from ledgerstar.plans import customers as C
 from ledgerstar.plans import kpis as K
@@ -207,3 +209,35 @@ def test_rep_without_known_customers_has_zero_accounts(spark):
     reps_df = X.reps(spark, [("V1", "Anna", "DE-Nord"), ("V2", "Bert", "DE-Nord")])
     out = {r.rep_name: (r.accounts, r.deals) for r in G.sales_rep_performance(X.sales(spark, rows), reps_df).collect()}
     assert out == {"Anna": (0, 1), "Bert": (1, 1)}
+
+
+@pytest.mark.parametrize("num, den, places, percent, expected", [
+    ("1229.87", 2, 2, False, 614.94), ("24465.03", 6, 2, False, 4077.51), ("11754.90", 36, 2, False, 326.53),
+    ("0.57", "2.40", 1, True, 23.8), ("-1229.87", 2, 2, False, -614.94), ("1.00", 0, 2, False, None), (None, 2, 1, True, None)])
+def test_quotients_halfway_round_away_from_zero(spark, num, den, places, percent, expected):
+    from ledgerstar.functions.measures import rounded_pct, rounded_ratio
+
+    row = spark.createDataFrame([(num and Decimal(num), Decimal(den))], "n decimal(28,2), d decimal(18,2)")
+    assert row.select((rounded_pct if percent else rounded_ratio)("n", "d", places)).first()[0] == expected
+
+
+def test_customer_360_rounds_the_mean_line_exactly(spark):
+    s = X.star(spark, X.sales(spark, [X.line(line_total="1000.00"), X.line(line_total="229.87")]))
+    assert C.customer_360(s.sales, s.customers).first().avg_line_value == 614.94
+
+
+def test_small_reports_by_hand(spark):
+    lines = [X.line("RE1", "2024-01-10", line_total="30.00", quantity=3), X.line("RE1", "2024-01-10", line_total="10.00"),
+             X.line("RE2", "2024-02-05", "K2", line_total="20.00"), X.line("RE3", "2025-01-07", line_total="60.00")]
+    s = X.star(spark, X.sales(spark, lines),
+               customers_df=X.customers(spark, [("K1", "A", "DE", "Enterprise", "Ulm"), ("K2", "B", "AT", "Enterprise", "Wien")]))
+    invoices = {r.invoice_id: r for r in K.invoice_summary(s.sales).collect()}
+    assert len(invoices) == 3 and invoices["RE1"].lines == 2
+    trend = {(r.country_code, r.month): r for r in G.country_monthly_trend(s.sales, s.customers).collect()}
+    assert trend["AT", "2024-02"].revenue == 20.0 and ("AT", "2024-01") not in trend
+    orders = {r.month: r for r in K.order_velocity(s.sales).collect()}
+    assert orders["2024-01"].total_orders == 1 and orders["2024-01"].avg_order_value == 40.0
+    yoy = {(r.year, r.month): r for r in R.category_monthly_yoy(s.sales, s.products).collect()}
+    assert len(yoy) == 3
+    monthly = C.customer_monthly_revenue(s.sales).collect()
+    assert sorted(r.revenue for r in monthly) == [20.0, 40.0, 60.0]

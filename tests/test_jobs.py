@@ -130,3 +130,68 @@ def test_read_table_csv_with_declared_schema(spark, star):
     back = read_table(spark, "dim_sales_rep", f"{folder}/reps", fmt="csv")
     assert back.schema == star.reps.schema
     assert _same_multiset(back, star.reps)
+
+
+def _write_raw(star, folder, sales, products=None):
+    tables = {"fact_sales": sales, "order_lines": star.order_lines, "dim_customer": star.customers,
+              "dim_product": products or star.products, "dim_sales_rep": star.reps, "fact_budget": star.budget}
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_reload_replaces_the_fact_and_fills_absent_columns(spark, star):
+    full = _write_raw(star, tempfile.mkdtemp(prefix="raw-"), star.sales)
+    part = _write_raw(star, tempfile.mkdtemp(prefix="raw-"), star.sales.where("day(invoice_date) < 9").drop("currency"),
+                      star.products.drop("is_active"))
+    used, fresh = tempfile.mkdtemp(prefix="star-"), tempfile.mkdtemp(prefix="star-")
+    jobs.load_star(spark, full, used)
+    reloaded = {tuple(r) for r in jobs.load_star(spark, part, used).collect()}
+    assert reloaded == {tuple(r) for r in jobs.load_star(spark, part, fresh).collect()}
+    assert _same_multiset(read_latest(spark, f"{used}/fact_sales"), read_latest(spark, f"{fresh}/fact_sales"))
+    assert read_latest(spark, f"{used}/dim_product").where("is_active is distinct from 1").count() == 0
+    assert read_latest(spark, f"{used}/fact_sales").where("currency is null").count() == 0
+
+
+def test_rejected_rows_are_stored(spark, star):
+    from ledgerstar.plans import quality
+
+    folder = tempfile.mkdtemp(prefix="quarantine-")
+    feed.ingest_with_quarantine(star.order_lines, star.products, f"{folder}/feed")
+    assert _same_multiset(read_latest(spark, f"{folder}/feed"), feed.quarantine_order_lines(star.order_lines, star.products))
+    quality.quarantine_orphans(star, f"{folder}/sales")
+    assert _same_multiset(read_latest(spark, f"{folder}/sales"), quality.orphan_sales_lines(star))
+
+
+def test_discounts_just_outside_the_range_are_rejected(spark):
+    import datetime as dt
+
+    from ledgerstar.sources import schema as S
+    from tests import rows as X
+
+    t = dt.datetime(2025, 7, 2, 9, 0, 0)
+    lines = spark.createDataFrame([("RE1", i, "2025-07-02", "K1", "A1", "V1", "2", d, "EUR", t)
+                                   for i, d in enumerate(["100.004", "-0.004", "100", "0"])], S.ORDER_LINES)
+    rejected = feed.quarantine_order_lines(lines, X.products(spark, [("A1", "P1", "Cat", 1)])).collect()
+    assert sorted((r.line_no, r.reason) for r in rejected) == [(0, "bad_discount"), (1, "bad_discount")]
+
+
+def test_a_failing_report_is_logged_and_the_rest_goes_on(spark, star, monkeypatch, caplog):
+    def broken(_):
+        raise ValueError("no such column")
+
+    pack = {"broken": broken, "churn_bands": jobs.report_pack()["churn_bands"]}
+    monkeypatch.setattr(jobs, "report_pack", lambda: pack)
+    out = {r.report: (r.status, r.row_count > 0) for r in jobs.export_report_pack(star, tempfile.mkdtemp(prefix="pack-")).collect()}
+    assert out == {"broken": ("failed", False), "churn_bands": ("ok", True)}
+    assert "report broken failed" in caplog.text and "no such column" in caplog.text
+
+
+def test_versions_follow_each_other_when_the_clock_is_behind(spark, star, monkeypatch):
+    import time
+
+    table_dir = tempfile.mkdtemp(prefix="versions-")
+    write_version(star.budget, table_dir)
+    monkeypatch.setattr(time, "time", lambda: 1.0)
+    second = write_version(star.reps, table_dir)
+    assert committed_versions(spark, table_dir)[-1].endswith(second.rpartition("/")[2])

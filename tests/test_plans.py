@@ -44,12 +44,6 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "customer_id" not in scan and "recorded_at" not in scan
 
 
-def test_thin_scan_is_spread_only_when_it_has_few_splits(spark):
-    from ledgerstar.sources.tables import spread_thin_scan
-
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_thin_scan(wide) is wide
-    thin = spark.range(10).coalesce(1)
-    spread = spread_thin_scan(thin)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(10))
+def test_date_filter_reaches_the_scan(spark, sf0001):
+    plan = _plan(read_star(spark, sf0001).sales.where("invoice_date >= date'2025-06-01'"))
+    assert "GreaterThanOrEqual(invoice_date,2025-06-01)" in plan.split("PushedFilters")[1]
