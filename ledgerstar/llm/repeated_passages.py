@@ -8,6 +8,8 @@ document id and place, and later ones in other documents count as repeated. Repe
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -62,22 +64,21 @@ def chunk_texts(texts: list[str | None], mean: int = MEAN_CHUNK) -> pa.Array:
 
 def joined_runs(chunks: list[tuple[int, int, int, int]], min_words: int) -> list[tuple[int, int, int]]:
     """(start, end, first document) of each run of adjoining (start, end, words, first document) with enough words."""
-    runs: list[list[int]] = []
+    runs: list[tuple[list[int], Counter]] = []
     for start, end, words, first in sorted(chunks):
-        if runs and runs[-1][1] == start:
-            runs[-1][1] = end
-            runs[-1][2] += words
-            runs[-1][3] = min(runs[-1][3], first)
-        else:
-            runs.append([start, end, words, first])
-    return [(start, end, first) for start, end, words, first in runs if words >= min_words]
+        if not runs or runs[-1][0][1] != start:
+            runs.append(([start, end], Counter()))
+        runs[-1][0][1] = end
+        runs[-1][1][first] += words
+    return [(start, end, min(held, key=lambda first: (-held[first], first)))
+            for (start, end), held in runs if held.total() >= min_words]
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """(id, passages) of each document with passages that stand in a document with a smaller id.
 
-    ``passages`` holds start and end (code points, end exclusive) and ``first_id``, the smallest id of
-    a document with a part of the passage. Documents without one give no row, nor do null texts or rows
+    ``passages`` holds start and end (code points, end exclusive) and ``first_id``, the document
+    that holds the first copy of most of the passage. Documents without one give no row, nor do null texts or rows
     with a null id; rows with the same id count as one document.
     """
     def compute(texts: list[str | None]) -> dict[str, object]:
