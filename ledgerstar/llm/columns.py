@@ -44,6 +44,7 @@ def add_columns(df: DataFrame, compute: Callable[..., dict[str, object]], inputs
             made = compute(*(c.slice(at, _SLICE).to_pylist() for c in columns))
             yield pa.StructArray.from_arrays([_as_array(made[f.name], f.dataType.simpleString()) for f in fields],
                                              names=[f.name for f in fields])
+        pa.default_memory_pool().release_unused()  # else an idle worker holds on to the batch's memory
 
     def single(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:

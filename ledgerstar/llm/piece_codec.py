@@ -27,7 +27,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"  # stands for a space in the model file
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces in the model file
 # Bounds on memory only: a full table is emptied and filled again.
-_CACHED_UNITS, _CACHED_UNIT_CHARS, _CACHED_PAIRS = 1 << 19, 64, 1 << 20
+_CACHED_UNITS, _CACHED_UNIT_CHARS, _CACHED_PAIRS = 1 << 17, 64, 1 << 19
 
 
 class PieceCodec:
