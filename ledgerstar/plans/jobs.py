@@ -26,10 +26,13 @@ from ledgerstar.plans.quality import FACT_COLUMNS, audit_constraints
 from ledgerstar.plans.views import sales_enriched
 from ledgerstar.session import checkpoint_root, new_work_dir
 from ledgerstar.sources import schema as S
+from ledgerstar.sources.months import in_months, read_months, write_months
 from ledgerstar.sources.tables import CALENDAR_END, CALENDAR_START, STAR_TABLES, Star, read_star, table_path
 from ledgerstar.sources.versioned import read_latest, write_version
 
 FEED_KEY = "feed_line_no"
+STORED_FACT = T.StructType([*(S.FACT_SALES[c] for c in FACT_COLUMNS),
+                            *(T.StructField(c, T.IntegerType()) for c in (FEED_KEY, "year", "month"))])
 LOG = logging.getLogger(__name__)
 
 
@@ -90,41 +93,42 @@ def materialize_sales_enriched(star: Star, table_dir: str) -> DataFrame:
 @dataclass(frozen=True)
 class MergeResult:
     table: DataFrame           # the stored fact table: fact columns plus year, month and feed_line_no
-    path: str                  # the version written
+    path: str                  # the version written, with the replaced months
     touched_months: DataFrame  # (year, month) of every month whose lines changed
 
 
 def merge_order_lines(star: Star, table_dir: str, replace: bool = False) -> MergeResult:
     """Upsert the feed's accepted lines into the sales fact stored under ``table_dir``.
 
-    The first run, and every one with ``replace``, starts from ``star.sales``; others start from the
-    newest stored version.
+    The first run, and every one with ``replace``, writes all months from ``star.sales``; others write
+    only the months that the feed touches.
     Feed lines carry their (invoice_id, line_no) key: a stored feed line whose key appears in the
     feed again is replaced by the latest accepted version, or removed when that version is rejected.
     Fact rows that did not come from the feed are never touched. Rerunning gives the same table.
     """
     spark = star.sales.sparkSession
-    base = None if replace else read_latest(spark, table_dir)
-    if base is None:
-        base = star.sales.select(*FACT_COLUMNS).withColumn(FEED_KEY, F.lit(None).cast("int"))
-    else:
-        base = base.select(*FACT_COLUMNS, FEED_KEY)
-    validated = validated_order_lines(star.order_lines, star.products)
+    checkpoint_root(spark)
+    stored = None if replace else read_months(spark, table_dir, STORED_FACT)
+    validated = validated_order_lines(star.order_lines, star.products).checkpoint()
     keys = validated.select(F.col("invoice_id").alias("_inv"), F.col("line_no").alias("_line"))
     match = (F.col("invoice_id") == F.col("_inv")) & (F.col(FEED_KEY) == F.col("_line"))
-    # Only rows that came from the feed carry a key, so original fact rows bypass the join entirely
-    # and the anti-join works on feed-sized data rather than the whole fact table.
-    from_feed = base.where(F.col(FEED_KEY).isNotNull())
-    kept = base.where(F.col(FEED_KEY).isNull()).unionByName(from_feed.join(keys, match, "left_anti"))
-    replaced = from_feed.join(keys, match, "left_semi").select(F.col("invoice_date"))
     accepted = (priced_from_catalogue(validated.where(F.col("reason").isNull()))
                 .withColumnRenamed("line_no", FEED_KEY).select(*FACT_COLUMNS, FEED_KEY))
-    merged = kept.unionByName(accepted)
-    path = write_version(month_layout(merged), table_dir, ["year", "month"], ["date_key"])
-    touched = (accepted.select("invoice_date").unionByName(replaced)
-               .select(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")).distinct())
-    checkpoint_root(spark)
-    return MergeResult(spark.read.parquet(path), path, touched.checkpoint())
+    dates = accepted.select("invoice_date")
+    if stored is not None:
+        dates = dates.unionByName(stored.where(F.col(FEED_KEY).isNotNull()).join(keys, match, "left_semi").select("invoice_date"))
+    touched = dates.select(F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")).distinct().checkpoint()
+    if stored is None:
+        months = None
+        kept = star.sales.select(*FACT_COLUMNS).withColumn(FEED_KEY, F.lit(None).cast("int"))
+    else:
+        months = [tuple(r) for r in touched.collect()]
+        lines = stored.where(in_months(months)).select(*FACT_COLUMNS, FEED_KEY)
+        # Only rows that came from the feed carry a key, so original fact rows bypass the join.
+        kept = lines.where(F.col(FEED_KEY).isNull()).unionByName(
+            lines.where(F.col(FEED_KEY).isNotNull()).join(keys, match, "left_anti"))
+    path = write_months(month_layout(kept.unionByName(accepted)), table_dir, months, ["date_key"])
+    return MergeResult(read_months(spark, table_dir, STORED_FACT), path, touched)
 
 
 def append_order_lines(star: Star, table_dir: str) -> DataFrame:
@@ -140,11 +144,12 @@ def store_monthly_kpis(sales: DataFrame, kpi_dir: str) -> str:
 
 def refresh_monthly_kpis(spark: SparkSession, kpi_dir: str, merged: MergeResult) -> DataFrame:
     """Recompute the stored monthly KPI rows of the months the merge touched, from all lines of those
-    months (the partition filter prunes the stored fact to those months), keep the other months'
-    rows, insert new months, and store the result as a new version."""
+    months (no other month's files are read), keep the other months' rows, insert new months, and store
+    the result as a new version."""
     stored = read_latest(spark, kpi_dir)
     touched = merged.touched_months
-    fresh = kpis.monthly_kpis(merged.table.join(touched, ["year", "month"], "left_semi").select(*FACT_COLUMNS))
+    months = [tuple(r) for r in touched.collect()]
+    fresh = kpis.monthly_kpis(merged.table.where(in_months(months)).select(*FACT_COLUMNS))
     touched_keys = touched.select(F.col("year").cast("string").alias("_y"), F.col("month").alias("_m"))
     keep = stored.join(touched_keys, (F.col("year") == F.col("_y")) & (F.col("month") == F.col("_m")), "left_anti")
     path = write_version(keep.unionByName(fresh), kpi_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.plans import feed, jobs, kpis
 from ledgerstar.plans.quality import FACT_COLUMNS
+from ledgerstar.sources.months import read_months
 from ledgerstar.sources.tables import read_star
 from ledgerstar.sources.versioned import committed_versions, read_latest, write_version
 
@@ -110,15 +111,26 @@ def test_later_feed_replaces_and_removes_merged_lines(spark):
     products = X.products(spark, [("A1", "P1", "Cat", 1)])
     sales = X.sales(spark, [X.line(invoice_id="OLD", invoice_date="2025-06-30")])
     table_dir = tempfile.mkdtemp(prefix="merge-")
+    files = []
     for feed_rows in (first, second):
         star = X.star(spark, sales, products_df=products)
         star = star.__class__(sales=star.sales, customers=star.customers, products=star.products, reps=star.reps,
                               budget=star.budget, dates=star.dates,
                               order_lines=spark.createDataFrame(feed_rows, S.ORDER_LINES))
         merged = jobs.merge_order_lines(star, table_dir)
+        files.append({f for f in merged.table.inputFiles() if "month=6" in f})
+    assert files[0] == files[1] and files[0]  # the untouched month keeps its files
     out = sorted((r.invoice_id, r.quantity) for r in merged.table.collect())
     assert out == [("OLD", 1), ("RE1", 3)]
     assert {(r.year, r.month) for r in merged.touched_months.collect()} == {(2025, 7)}
+    # A merge that stops after writing its lines and before the index changes nothing.
+    write_version(merged.table.limit(1), table_dir, ["year", "month"])
+    assert _same_multiset(read_months(spark, table_dir, jobs.STORED_FACT), merged.table)
+    # Once the feed rejects a month's only line, the month is empty.
+    gone = star.__class__(sales=star.sales, customers=star.customers, products=star.products, reps=star.reps,
+                          budget=star.budget, dates=star.dates, order_lines=spark.createDataFrame(
+                              [("RE1", 1, "2025-07-02", "K1", "A1", "V1", "0", "0", "EUR", t + dt.timedelta(hours=2))], S.ORDER_LINES))
+    assert [r.invoice_id for r in jobs.merge_order_lines(gone, table_dir).table.collect()] == ["OLD"]
 
 
 def test_read_table_csv_with_declared_schema(spark, star):
