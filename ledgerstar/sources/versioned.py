@@ -60,10 +60,15 @@ def new_version_path(spark: SparkSession, table_dir: str, tag: str | None = None
     return f"{table_dir.rstrip('/')}/{_PREFIX}{max(number + 1, int(time.time() * 1000)):013d}-{suffix}"
 
 
-def read_all_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Every committed version of an append-only log table, unioned; None when there is none."""
-    paths = committed_versions(spark, table_dir)
-    return spark.read.option("mergeSchema", "false").parquet(*paths) if paths else None
+def partition_folders(spark: SparkSession, table_dir: str, column: str, values: list[str] | None = None) -> list[str]:
+    """Folders with ``column`` at one of ``values`` (None: at any) in all committed versions of an append-only log."""
+    committed = {p.rstrip("/").rpartition("/")[2] for p in committed_versions(spark, table_dir)}
+    if not committed or values == []:
+        return []
+    wanted = "*" if values is None else "{" + ",".join(values) + "}"
+    fs, _, jvm = _fs_and_path(spark, table_dir)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{_PREFIX}*/{column}={wanted}"))
+    return sorted(s.getPath().toString() for s in found if s.getPath().getParent().getName() in committed)
 
 
 def has_tag(spark: SparkSession, table_dir: str, tag: str) -> bool:
