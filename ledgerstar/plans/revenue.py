@@ -298,6 +298,50 @@ def revenue_forecast(sales: DataFrame, budget: DataFrame) -> DataFrame:
             .transform(sorted_small, "year", "month"))
 
 
+def revenue_waterfall(sales: DataFrame) -> DataFrame:
+    """Each month's revenue change against the year before, by new products, lost products, volume and price.
+
+    Every product's month also stands as the previous year of the month twelve later, so one
+    aggregation by month and product brings both together. The volume effect values the change in
+    units at last year's price; a product with no net units then has none. Months without lines in
+    either year are left out.
+    """
+    own = (sales.groupBy(F.trunc("invoice_date", "month").alias("m"), "product_id")
+           .agg(F.sum("line_total").alias("r"), F.sum("quantity").alias("q")))
+    earlier = own.select(F.add_months("m", 12).alias("m"), "product_id", F.col("r").alias("r0"), F.col("q").alias("q0"))
+    both = (own.unionByName(earlier, allowMissingColumns=True).groupBy("m", "product_id")
+            .agg(*(F.max(c).alias(c) for c in ("r", "q", "r0", "q0"))))
+    volume = F.when(F.col("r").isNotNull() & F.col("r0").isNotNull(),
+                    F.coalesce(F.try_divide(dbl(F.col("q") - F.col("q0")) * dbl("r0"), dbl("q0")), F.lit(0.0)))
+    total = lambda c: F.coalesce(dbl(F.sum(c)), F.lit(0.0))
+    months = both.groupBy("m").agg(
+        F.count("r").alias("now"), F.count("r0").alias("before"), total("r0").alias("prev_year_revenue"),
+        total(F.when(F.col("r0").isNull(), F.col("r"))).alias("new_products"),
+        total(F.when(F.col("r").isNull(), -F.col("r0"))).alias("lost_products"),
+        total(volume).alias("volume_effect"), total(F.col("r") - F.col("r0")).alias("change"), total("r").alias("revenue"))
+    return (months.where((F.col("now") > 0) & (F.col("before") > 0))
+            .select(month_text("m").alias("month"), "prev_year_revenue", "new_products", "lost_products", "volume_effect",
+                    (F.col("change") - F.col("volume_effect")).alias("price_effect"), "revenue")
+            .transform(sorted_small, "month"))
+
+
+REVENUE_WATERFALL_SQL = """
+WITH p AS (SELECT date_trunc('month', invoice_date) AS m, product_id, sum(line_total)::DOUBLE AS r, sum(quantity)::DOUBLE AS q
+           FROM fact_sales GROUP BY ALL),
+pairs AS (SELECT coalesce(a.m, b.m + INTERVAL 1 YEAR) AS m, a.r, a.q, b.r AS r0, b.q AS q0
+          FROM p a FULL JOIN p b ON a.product_id = b.product_id AND a.m = b.m + INTERVAL 1 YEAR),
+effects AS (SELECT *, CASE WHEN r IS NULL OR r0 IS NULL OR q0 = 0 THEN 0 ELSE (q - q0) * r0 / q0 END AS volume FROM pairs)
+SELECT strftime(m, '%Y-%m') AS month, sum(r0) AS prev_year_revenue, coalesce(sum(r) FILTER (r0 IS NULL), 0) AS new_products,
+       coalesce(-sum(r0) FILTER (r IS NULL), 0) AS lost_products, sum(volume) AS volume_effect,
+       coalesce(sum(r - r0), 0) - sum(volume) AS price_effect, sum(r) AS revenue
+FROM effects GROUP BY m HAVING count(r) > 0 AND count(r0) > 0 ORDER BY m
+"""
+
+
+def run_revenue_waterfall(spark: SparkSession, star_dir: str) -> DataFrame:
+    return revenue_waterfall(read_star(spark, star_dir).sales)
+
+
 def run_monthly_revenue_yoy(spark: SparkSession, star_dir: str) -> DataFrame:
     return monthly_revenue_yoy(read_star(spark, star_dir).sales)
 
