@@ -1,21 +1,16 @@
 """Find passages of benchmark items in documents, small edits included.
 
-Where a document shares a few words in a row with an item, a window of the item's size is laid over
-it. The CGK embedding walks over a window word by word, moving on or staying by random bits that the
-word and step decide; similar windows then agree in most steps. Keys made of a few sampled steps,
-drawn again and again, find the items of the same bucket. A pair found so is a leak only if an exact
-edit distance confirms it.
-
-With edits of at most a fifth of an item's words, three of its words in a row (two for an item of
-five words) are always left intact, so no such window is missed for want of a shared run.
+Every edit of a word breaks only the few runs of words in a row that hold it. So a passage with few
+enough edits still shares a known number of runs with its item, at nearly the same distance from where
+the item would start. Only places with that many shared runs are compared with the item, by an exact
+edit distance: no passage within the allowed edits is missed, whatever the item's length.
 """
 
 from __future__ import annotations
 
-import random
+from collections import Counter
 from collections.abc import Iterator
-from functools import cache, reduce
-from hashlib import blake2b
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -26,9 +21,7 @@ from ledgerstar.llm.columns import add_columns, held, quoted
 
 MAX_EDITS = 0.2  # of an item's words
 MIN_WORDS = 5  # fewer words are ordinary language rather than a benchmark item
-# Keys agree on four sampled steps. With 7 walks of 16 keys, over 99 % of the windows with as many edits
-# as allowed share one with their item; with fewer edits nearly all do.
-WALKS, KEYS_PER_WALK, SAMPLED_STEPS = 7, 16, 4
+RUN_WORDS = 3
 BLOCK_CHARS = 16_000_000  # of items that one pass over the documents looks for
 
 
@@ -36,45 +29,6 @@ def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def embed(words: list[str], walk: int, steps: int) -> list[str | None]:
-    """CGK embedding: the word stood on at each step; None once the walk has left the window."""
-    moves = [_moves(word, walk) for word in words]
-    out: list[str | None] = []
-    at = 0
-    for step in range(steps):
-        if at == len(words):
-            break
-        out.append(words[at])
-        at += moves[at] >> (step & 511) & 1
-    return out + [None] * (steps - len(out))
-
-
-@cache
-def _sampled(walk: int, size: int) -> list[list[int]]:
-    """The steps of each key of a walk over ``size`` words, within the steps a walk is expected to last."""
-    rng = random.Random(f"{walk}/{size}")
-    return [sorted(rng.sample(range(2 * size), SAMPLED_STEPS)) for _ in range(KEYS_PER_WALK)]
-
-
-_seen_moves: dict[tuple[str, int], int] = {}
-
-
-def _moves(word: str, walk: int) -> int:
-    """512 random bits that a word draws on a walk."""
-    bits = _seen_moves.get((word, walk))
-    if bits is None:
-        if len(_seen_moves) > 1 << 18:  # a bound on memory only
-            _seen_moves.clear()
-        bits = int.from_bytes(blake2b(f"{walk} {word}".encode("utf-8", "replace")).digest(), "big")
-        _seen_moves[word, walk] = bits
-    return bits
-
-
-def bucket_keys(words: list[str], size: int, walk: int) -> list[tuple]:
-    steps = embed(words, walk, 2 * size)
-    return [(walk, i, size, steps[a], steps[b], steps[c], steps[d]) for i, (a, b, c, d) in enumerate(_sampled(walk, size))]
-
-
 def edits_within(item: list[str], words: list[str]) -> int:
     """Fewest word insertions, deletions and replacements that turn ``item`` into some run of ``words``."""
     codes: dict[str, int] = {}
@@ -94,17 +48,15 @@ class LeakFinder:
     def __init__(self, items: list[tuple[int, str]], max_edits: float):
         self.items = [(item, words_of(text)) for item, text in items]
         self.allowed = [int(max_edits * len(words)) for _, words in self.items]
-        self._buckets: dict[tuple, set[int]] = {}
+        self._least: list[int] = []  # runs that an item shares with any passage within its allowed edits
         runs: dict[str, list[tuple[int, int]]] = {}
         for i, (_, words) in enumerate(self.items):
             edits = self.allowed[i]
             # Edits part an item into one more stretch than their number; the longest has this many words at least.
-            run = max(1, min(3, -(-(len(words) - edits) // (edits + 1))))
+            run = max(1, min(RUN_WORDS, -(-(len(words) - edits) // (edits + 1))))
+            self._least.append(max(1, len(words) - run + 1 - run * edits))
             for at in range(len(words) - run + 1):
                 runs.setdefault(f" {' '.join(words[at:at + run])} ", []).append((i, at))
-            for walk in range(WALKS):
-                for key in bucket_keys(words, len(words), walk):
-                    self._buckets.setdefault(key, set()).add(i)
         self._runs = ahocorasick.Automaton()
         for run, places in runs.items():
             self._runs.add_word(run, (len(run), places))
@@ -114,7 +66,7 @@ class LeakFinder:
         """(item id, edits) of each item that the text contains."""
         words = words_of(text)
         joined = f" {' '.join(words)} "
-        windows: dict[tuple[int, int], int] = {}
+        shared: dict[int, Counter] = {}  # per item, the shared runs by where the item would start
         at = spaces = 0
         for end, (length, places) in self._runs.iter(joined):
             start = end + 1 - length
@@ -124,32 +76,32 @@ class LeakFinder:
                 spaces -= joined.count(" ", start, at)
             at = start
             for item, offset in places:
-                windows[item, spaces - offset] = 1
-        found: dict[int, int] = {}
-        tried: set[tuple[int, int]] = set()
-        for item, start in windows:
-            size = len(self.items[item][1])
-            window = words[max(0, start):max(0, start + size)]
-            for other in self._candidates(window, size, item):
-                if (other, start) in tried or found.get(other) == 0:
-                    continue
-                tried.add((other, start))
-                edits = self.allowed[other]
-                near = words[max(0, start - edits):max(0, start + size + edits)]
-                distance = edits_within(self.items[other][1], near)
-                if distance <= edits:
-                    found[other] = min(distance, found.get(other, distance))
-        return sorted((self.items[i][0], distance) for i, distance in found.items())
-
-    def _candidates(self, window: list[str], size: int, expected: int) -> set[int]:
-        """Items in any of the window's buckets; ends once the one that placed the window is among them."""
-        found: set[int] = set()
-        for walk in range(WALKS):
-            for key in bucket_keys(window, size, walk):
-                found |= self._buckets.get(key, frozenset())
-            if expected in found:
-                break
-        return found
+                shared.setdefault(item, Counter())[spaces - offset] += 1
+        found = []
+        for i, starts in shared.items():
+            item, own = self.items[i]
+            distance = min((edits_within(own, words[max(0, a):b]) for a, b in self._stretches(i, starts)), default=len(own))
+            if distance <= self.allowed[i]:
+                found.append((item, distance))
+        return sorted(found)
+
+    def _stretches(self, i: int, starts: Counter) -> list[tuple[int, int]]:
+        """The parts of a text, in words, that share enough runs with an item; overlapping ones are joined."""
+        size, edits = len(self.items[i][1]), self.allowed[i]
+        order = sorted(starts)
+        out: list[tuple[int, int]] = []
+        first = runs = 0
+        for start in order:
+            runs += starts[start]
+            while start - order[first] > edits:  # insertions and deletions shift the start by one word each
+                runs -= starts[order[first]]
+                first += 1
+            if runs >= self._least[i]:
+                begin, end = order[first] - edits, start + size + edits
+                if out and begin <= out[-1][1]:
+                    begin = out.pop()[0]
+                out.append((begin, end))
+        return out
 
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, min_words: int) -> Iterator[list[tuple[int, str]]]:
