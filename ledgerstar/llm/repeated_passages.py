@@ -1,8 +1,8 @@
 """Passages that repeat across documents, found by content-defined chunks.
 
-A gear hash rolls over the bytes of each text and cuts it wherever the hash is small. A cut depends
-on the last few bytes alone, so a passage is cut alike wherever it stands, and an insertion only
-changes the chunks around it. Chunks are deduplicated by digest: the first occurrence stays, by
+A gear hash rolls over the bytes of each text. Of every few word starts in a row, the text is cut at the
+one with the smallest hash. So a cut depends on the words around it alone, a passage is cut alike wherever
+it stands, and no stretch of words goes without a cut. Chunks are deduplicated by digest: the first occurrence stays, by
 document id and place, and later ones in other documents count as repeated. Repeated chunks in a row make up a passage.
 """
 
@@ -18,28 +18,62 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.columns import add_columns, quoted
 
-MEAN_CHUNK = 24  # bytes
-# The ends of a passage lie in chunks that also hold other text, so fewer words than it has are found in
-# whole chunks. Of passages of over 50 words, over 98 % keep this many.
+WINDOW = 7  # word starts in a row, of which one at least is a cut
+HASHED_BYTES = 8
+# The ends of a passage lie in chunks that also hold other text: at most a window of words at either end, and
+# the three more that the first hash can reach back. Any passage of 37 words keeps this many in whole chunks.
 MIN_WORDS = 20
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=np.uint32)
 
 
-def cut_points(data: np.ndarray, mean: int = MEAN_CHUNK) -> np.ndarray:
-    """Ends of the chunks of UTF-8 bytes: where the gear hash of the last 16 bytes falls into 1/mean of its range.
+def _spaces(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | (data - np.uint8(9) < 5)
 
-    Characters are never cut apart, and the end of the text is always a cut.
+
+def cut_points(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """Ends of the chunks of UTF-8 bytes: the word start with the smallest hash of each ``window`` in a row.
+
+    Kana and Chinese characters count as word starts. The end of the text is always a cut.
     """
+    spaces = _spaces(data)
+    starts = np.flatnonzero((spaces[:-1] & ~spaces[1:]) | (data[1:] - np.uint8(0xE3) < 7)) + 1
+    if len(starts) < window:
+        return np.array([len(data)])
     rolled = _GEAR[data]
-    for step in (1, 2, 4, 8):  # doubles the bytes that each position's hash covers
+    step = 1
+    while step < HASHED_BYTES:  # doubles the bytes that each position's hash covers
         rolled[step:] += rolled[:-step] << np.uint32(step)
-    ends = np.flatnonzero(rolled[:-1] < np.uint32((1 << 32) // mean)) + 1
-    return np.append(ends[(data[ends] & 0xC0) != 0x80], len(data))
+        step *= 2
+    # The first of equal hashes counts as the smallest.
+    least = rolled[starts - 1].astype(np.uint64) << np.uint64(32) | np.arange(len(starts), dtype=np.uint64)
+    covered = 1
+    while covered < window:
+        step = min(covered, window - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return np.append(starts[chosen[np.diff(chosen, prepend=-1) > 0]], len(data))
+
+
+def _digests(raw: bytes, edges: list[int]) -> list[int]:
+    """A digest of each chunk with the bytes before it that decided on its start.
+
+    So a single word beside a passage does not count as a part of it for standing somewhere else too. A chunk
+    that repeats the one before it also tells how often, up to ``MIN_WORDS`` times: else a text of one word
+    over and over would equal any other that has the word a few times.
+    """
+    out, last, times = [], None, 0
+    for a, b in zip(edges, edges[1:]):
+        chunk = raw[max(0, a - HASHED_BYTES):b]
+        digest = xxhash.xxh3_64_intdigest(chunk)
+        times = min(times + 1, MIN_WORDS) if digest == last else 0
+        last = digest
+        out.append(xxhash.xxh3_64_intdigest(chunk, times) if times else digest)
+    return out
 
 
-def chunk_texts(texts: list[str | None], mean: int = MEAN_CHUNK) -> pa.Array:
+def chunk_texts(texts: list[str | None], window: int = WINDOW) -> pa.Array:
     """Per text a list of (digest, start, end, words): chunks that together make it up, places in code points."""
-    digest = xxhash.xxh3_64_intdigest
     digests: list[int] = []
     starts, ends, words, sizes = [], [], [], [0]
     for text in texts:
@@ -48,13 +82,13 @@ def chunk_texts(texts: list[str | None], mean: int = MEAN_CHUNK) -> pa.Array:
             sizes.append(0)
             continue
         data = np.frombuffer(raw, dtype=np.uint8)
-        cuts = cut_points(data, mean)
+        cuts = cut_points(data, window)
         edges = [0, *cuts.tolist()]
-        digests += [digest(raw[a:b]) for a, b in zip(edges, edges[1:])]
+        digests += _digests(raw, edges)
         begun = np.cumsum((data & 0xC0) != 0x80)[cuts - 1]
         starts.append(np.concatenate([[0], begun[:-1]]))
         ends.append(begun)
-        words.append(np.diff(np.cumsum((data == 32) | (data == 10))[cuts - 1], prepend=0))
+        words.append(np.diff(np.cumsum(_spaces(data))[cuts - 1], prepend=0))
         sizes.append(len(cuts))
     flat = lambda parts: pa.array(np.concatenate(parts or [np.zeros(0)]).astype(np.int32))
     chunks = pa.StructArray.from_arrays([pa.array(np.array(digests, dtype=np.uint64).view(np.int64)), flat(starts), flat(ends), flat(words)],
