@@ -239,7 +239,7 @@ def load_star(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     Typed reads with declared schemas, declared defaults, the calendar, validated and priced feed
     lines merged into the fact (partitioned by invoice month), quarantined feed lines with their
     reasons, and the constraint audit. Each table is stored as a new version of ``out_dir/<name>``.
-    Returns (table_name, row_count) of the seven star tables, counted from the stored files.
+    Returns (table_name, row_count) of the eight tables, counted from the stored files.
     """
     def load(role: str) -> DataFrame:
         if role == "dates":
@@ -254,7 +254,8 @@ def load_star(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
                      ("dim_sales_rep", star.reps), ("fact_budget", star.budget), ("dim_date", star.dates)):
         written[name] = write_version(df, f"{out_dir}/{name}")
     written["fact_sales"] = merge_order_lines(star, f"{out_dir}/fact_sales", replace=True).path
-    write_version(quarantine_order_lines(star.order_lines, star.products), f"{out_dir}/order_lines_quarantine")
+    written["order_lines_quarantine"] = write_version(quarantine_order_lines(star.order_lines, star.products),
+                                                      f"{out_dir}/order_lines_quarantine")
     written["constraint_audit"] = write_version(audit_constraints(star), f"{out_dir}/constraint_audit")
     counts = [spark.read.parquet(p).select(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for n, p in written.items()]
@@ -337,6 +338,7 @@ UNION ALL SELECT 'dim_sales_rep', count(*) FROM dim_sales_rep
 UNION ALL SELECT 'fact_budget', count(*) FROM fact_budget
 UNION ALL SELECT 'dim_date', CAST(date_diff('day', DATE '2024-01-01', DATE '2025-12-31') + 1 AS BIGINT)
 UNION ALL SELECT 'fact_sales', count(*) FROM merged
+UNION ALL SELECT 'order_lines_quarantine', count(*) FROM ({feed.QUARANTINE_ORDER_LINES_SQL})
 UNION ALL SELECT 'constraint_audit', CAST(12 AS BIGINT)
 """
 

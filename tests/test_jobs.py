@@ -88,6 +88,7 @@ def test_load_star_counts(spark, sf0001, star):
     assert out["fact_sales"] == star.sales.count() + accepted
     assert out["dim_date"] == 731 and out["constraint_audit"] == 12
     assert out["dim_customer"] == star.customers.count()
+    assert out["order_lines_quarantine"] == feed.quarantine_order_lines(star.order_lines, star.products).count() > 0 and len(out) == 8
 
 
 def test_apply_defaults_fills_only_absent_columns(spark, star):

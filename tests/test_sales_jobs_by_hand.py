@@ -69,13 +69,23 @@ def test_country_months(small):
 
 
 def test_cities(small):
-    assert sorted((r.city, r.revenue) for r in regions.top_cities_per_country(*small).collect()) == [
-        ("Bern", 8.0), ("Bonn", 60.0), ("Ulm", 45.0)]
+    assert sorted((r.city, r.revenue, r.city_rank) for r in regions.top_cities_per_country(*small).collect()) == [
+        ("Bern", 8.0, 1), ("Bonn", 60.0, 1), ("Ulm", 45.0, 2)]
 
 
 def test_segments(small):
-    assert sorted((r.segment, r.revenue) for r in regions.segment_share_by_country(*small).collect()) == [
-        ("Enterprise", 8.0), ("Enterprise", 45.0), ("Privatkunde", 60.0)]
+    rows = regions.segment_share_by_country(*small).collect()
+    assert sorted((r.segment, r.revenue, r.segment_share_pct, r.avg_line_value) for r in rows) == [
+        ("Enterprise", 8.0, 100.0, 8.0), ("Enterprise", 45.0, 42.9, 15.0), ("Privatkunde", 60.0, 57.1, 60.0)]
+
+
+@pytest.mark.parametrize("revenues, classes", [(["8.00", "1.50", "0.50"], "ABC"), (["8.55", "0.45"], "BC"), (["70", "10", "10", "10"], "ACCC"),
+                                               (["0.95", "0.05"], "BC"), (["1", "-1"], "CC")])
+def test_a_share_on_the_limit_belongs_to_the_better_class(spark, revenues, classes):
+    lines = [X.line(product_id=f"A{i}", line_total=r) for i, r in enumerate(revenues)]
+    catalogue = X.products(spark, [(f"A{i}", "P", "Cat", 1) for i in range(len(revenues))])
+    found = products.product_abc(X.sales(spark, lines), catalogue).orderBy("product_id").collect()
+    assert "".join(r.abc_class for r in found) == classes
 
 
 def test_orders_per_month(small):
