@@ -36,15 +36,15 @@ def _per_customer(sales: DataFrame) -> DataFrame:
 
 def country_market_share(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, profit, margin, buyers, orders, order value and revenue share per customer country."""
-    # Sums and buyers from one row per customer; orders from distinct (customer, invoice) pairs, since
-    # an invoice is counted once per country even if it spans customers. No line meets the join.
+    # Sums and buyers from one row per customer. An invoice counts once per country even if it spans
+    # customers: ids are joined first and shuffled once, as distinct (country, invoice) pairs.
     country = customers.select("customer_id", "country_code")
     known = sales.where(F.col("customer_id").isNotNull())
     per_customer = (known.groupBy("customer_id").agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"))
                     .join(country, "customer_id")
                     .groupBy("country_code").agg(F.sum("rev").alias("rev"), F.sum("gp").alias("gp"),
                                                  F.count(F.lit(1)).alias("customers")))
-    orders = (known.select("customer_id", "invoice_id").distinct().join(country, "customer_id")
+    orders = (known.select("customer_id", "invoice_id").join(country, "customer_id")
               .groupBy("country_code").agg(F.count_distinct("invoice_id").alias("orders")))
     g = combine_by_key([per_customer, orders], ["country_code"])
     total = F.sum("rev").over(Window.partitionBy())
@@ -148,15 +148,15 @@ def sales_rep_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
 
     Reps sharing a name in one region merge, as the grouping is by name.
     """
-    # Sums from one row per rep; accounts and deals from distinct (rep, id) pairs. Reps sharing a
-    # name in one region merge, so distinct ids are still counted at the (region, name) grain.
+    # Sums from one row per rep; accounts and deals are distinct ids per (region, name), as reps
+    # sharing a name in one region merge. The reps are joined first, so ids are shuffled once.
     names = reps.select("rep_id", "rep_name", "region")
     per_rep = (sales.groupBy("rep_id").agg(F.sum("line_total").alias("rev"), profit_sum().alias("gp"))
                .join(names, "rep_id")
                .groupBy("region", "rep_name").agg(F.sum("rev").alias("rev"), F.sum("gp").alias("gp")))
     parts = [per_rep]
     for alias, c in (("accounts", "customer_id"), ("deals", "invoice_id")):
-        pairs = sales.where(F.col(c).isNotNull()).select("rep_id", c).distinct().join(names, "rep_id")
+        pairs = sales.where(F.col(c).isNotNull()).select("rep_id", c).join(names, "rep_id")
         parts.append(pairs.groupBy("region", "rep_name").agg(F.count_distinct(c).alias(alias)))
     g = (combine_by_key(parts, ["region", "rep_name"])
          .withColumn("accounts", F.coalesce("accounts", F.lit(0)))
