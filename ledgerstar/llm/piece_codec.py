@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.columns import add_columns, held
+from ledgerstar.llm.recent import Recent
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"  # stands for a space in the model file
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces in the model file
-# Bounds on memory only: a full table is emptied and filled again.
-_CACHED_UNITS, _CACHED_UNIT_CHARS, _CACHED_PAIRS = 1 << 17, 64, 1 << 19
+# Bounds on memory only: what was not used lately is encoded again.
+_CACHED_UNITS, _CACHED_UNIT_CHARS, _CACHED_PAIRS = 1 << 18, 64, 1 << 19
 
 
 class PieceCodec:
@@ -53,8 +54,8 @@ class PieceCodec:
         self._bytes_of = {i: b for b, i in self._byte.items()}
         self._unknown = spec.trainer_spec.unk_surface
         self._is_special = np.array([p.type in (_UNKNOWN, _BYTE) for p in spec.pieces])
-        self._pairs = _Pairs(self)
-        self._units: dict[str, tuple[bytes, int]] = {}
+        self._pairs = Recent(self._fits, _CACHED_PAIRS)
+        self._units = Recent(lambda unit: array("i", self._encode_unit(unit)).tobytes(), _CACHED_UNITS, _CACHED_UNIT_CHARS)
         self._automaton = ahocorasick.Automaton()
         for piece, i in self._id.items():
             # A piece that merging never makes can't be a token.
@@ -101,21 +102,17 @@ class PieceCodec:
                 end -= 1
         return ids[::-1]
 
-    def _unit(self, unit: str) -> bytes:
-        ids = array("i", self._encode_unit(unit)).tobytes()
-        if len(unit) <= _CACHED_UNIT_CHARS:
-            if len(self._units) >= _CACHED_UNITS:
-                self._units.clear()
-            self._units[unit] = ids
-        return ids
+    def _fits(self, pair: int) -> bool:
+        """Whether two tokens, given as ``left << 20 | right``, can stand side by side."""
+        a, b = self._piece[pair >> 20], self._piece[pair & 0xFFFFF]
+        return self._merge(a + b) == [a, b]
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text, without begin or end ids; none for an empty or null text."""
         if not text:
             return np.empty(0, dtype=np.int32)
-        cached, make = self._units.get, self._unit
-        return np.frombuffer(b"".join([cached(u) or make(u) for u in self._split.findall(" " + text.replace(MARK, " "))]),
-                             dtype=np.int32)
+        units = self._split.findall(" " + text.replace(MARK, " "))
+        return np.frombuffer(b"".join(map(self._units.__getitem__, units)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; byte tokens that form no valid UTF-8 become replacement characters."""
@@ -136,21 +133,6 @@ class PieceCodec:
         return joined[1:] if joined[:1] == " " else joined
 
 
-class _Pairs(dict):
-    """Whether two tokens can stand side by side, by ``left << 20 | right``; tested when first asked for."""
-
-    def __init__(self, codec: PieceCodec):
-        super().__init__()
-        self._codec = codec
-
-    def __missing__(self, pair: int) -> bool:
-        if len(self) >= _CACHED_PAIRS:
-            self.clear()
-        a, b = self._codec._piece[pair >> 20], self._codec._piece[pair & 0xFFFFF]
-        self[pair] = fits = self._codec._merge(a + b) == [a, b]
-        return fits
-
-
 def _decode_bytes(run: bytes) -> str:
     """UTF-8 text of a run of byte tokens, one replacement character for each byte that fits nowhere."""
     try:
