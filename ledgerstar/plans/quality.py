@@ -9,10 +9,12 @@ ids, which adaptive execution broadcasts once its real size is known.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.measures import dbl, sorted_small
+from ledgerstar.functions.measures import dbl, month_text, sorted_small
 from ledgerstar.session import new_work_dir
 from ledgerstar.sources.tables import Star, read_star
 from ledgerstar.sources.versioned import write_version
@@ -125,6 +127,33 @@ SELECT * FROM m WHERE missing_customer OR missing_product OR missing_rep
 """
 
 
+def sales_quarantine_by_reason(star: Star) -> DataFrame:
+    """Lines, distinct ids and revenue orphaned per month and missing dimension.
+
+    A line counts for each dimension that lacks its id. Lines are summed per month and id first, so the join with
+    the missing ids sees no lines, and an id that many lines share is one row a month.
+    """
+    parts = []
+    for key, name, dim in (("customer_id", "dim_customer", star.customers), ("product_id", "dim_product", star.products),
+                           ("rep_id", "dim_sales_rep", star.reps)):
+        per_id = (star.sales.where(F.col(key).isNotNull()).groupBy(month_text().alias("month"), key)
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("rev")))
+        parts.append(per_id.join(_distinct_keys(dim, key, key), key, "left_anti").groupBy("month", F.lit(name).alias("missing_dimension"))
+                     .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("missing_ids"), dbl(F.sum("rev")).alias("revenue")))
+    return reduce(DataFrame.unionByName, parts).transform(sorted_small, "month", "missing_dimension")
+
+
+SALES_QUARANTINE_BY_REASON_SQL = f"""
+WITH o AS ({ORPHAN_SALES_LINES_SQL}),
+l AS (SELECT 'dim_customer' AS missing_dimension, customer_id AS id, invoice_date, line_total FROM o WHERE missing_customer
+      UNION ALL SELECT 'dim_product', product_id, invoice_date, line_total FROM o WHERE missing_product
+      UNION ALL SELECT 'dim_sales_rep', rep_id, invoice_date, line_total FROM o WHERE missing_rep)
+SELECT strftime(invoice_date, '%Y-%m') AS month, missing_dimension, count(*) AS lines, count(DISTINCT id) AS missing_ids,
+       CAST(sum(line_total) AS DOUBLE) AS revenue
+FROM l GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
 def repeated_sales_lines(sales: DataFrame) -> DataFrame:
     """Groups of two or more fact rows equal in every column (null equals null), with their size.
 
@@ -214,6 +243,10 @@ def run_orphan_sales_lines(spark: SparkSession, star_dir: str) -> DataFrame:
     return quarantine_orphans(read_star(spark, star_dir), new_work_dir(spark, "sales_quarantine"))
 
 
+def run_sales_quarantine_by_reason(spark: SparkSession, star_dir: str) -> DataFrame:
+    return sales_quarantine_by_reason(read_star(spark, star_dir))
+
+
 def run_repeated_sales_lines(spark: SparkSession, star_dir: str) -> DataFrame:
     return repeated_sales_lines(read_star(spark, star_dir).sales)
 
