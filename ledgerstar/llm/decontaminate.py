@@ -23,6 +23,7 @@ MAX_EDITS = 0.2  # of an item's words
 MIN_WORDS = 5  # fewer words are ordinary language rather than a benchmark item
 RUN_WORDS = 3
 BLOCK_CHARS = 16_000_000  # of items that one pass over the documents looks for
+_LEAKS = "_leaks_found"  # no column of the documents
 
 
 def words_of(text: str | None) -> list[str]:
@@ -126,9 +127,9 @@ def _with_leaks(docs: DataFrame, items: list[tuple[int, str]], text_col: str, ma
 
     def compute(texts: list[str | None]) -> dict[str, object]:
         finder = held(key, lambda: LeakFinder(block.value, max_edits))
-        return {"leaks": [finder.find(t) for t in texts]}
+        return {_LEAKS: [finder.find(t) for t in texts]}
 
-    return add_columns(docs, compute, [text_col], "leaks array<struct<item_id:bigint,edits:bigint>>")
+    return add_columns(docs, compute, [text_col], f"{_LEAKS} array<struct<item_id:bigint,edits:bigint>>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -141,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Clean documents give no row, repeated documents one each.
     """
     texts = docs.select(F.col(quoted(id_col)).alias(id_col), F.col(quoted(text_col)).alias("text"))
-    passes = [_with_leaks(texts, items, "text", max_edits).select(id_col, F.explode("leaks").alias("leak"))
+    passes = [_with_leaks(texts, items, "text", max_edits).select(id_col, F.explode(_LEAKS).alias("leak"))
               .select(id_col, "leak.item_id", "leak.edits")
               for items in _item_blocks(benchmark, item_col, item_text_col, min_words)]
     if not passes:
@@ -154,7 +155,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     """``docs`` without the rows that contain an item of ``benchmark``; columns and other rows stay as they are."""
     columns = [F.col(quoted(c)) for c in docs.columns]
     for items in _item_blocks(benchmark, item_col, item_text_col, min_words):
-        docs = _with_leaks(docs, items, text_col, max_edits).where(F.size("leaks") == 0).select(*columns)
+        docs = _with_leaks(docs, items, text_col, max_edits).where(F.size(_LEAKS) == 0).select(*columns)
     return docs
 
 

@@ -21,7 +21,9 @@ from ledgerstar.llm.columns import add_columns, held, quoted
 MODEL_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 SPACE = "▁"  # marks the start of a word in the vocabulary
-_WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ or ① count as word characters in patterns, but they are no letters.
+_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
 _RUN = 48  # longer runs of letters are scored in parts of this length, so that no probability vanishes
 _SCALE = 12.0  # per character, for the same reason; it cancels out between languages
 _FLOOR = 1e-6  # probability of a character that no piece covers
@@ -210,18 +212,20 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     return LanguageModel(pieces, languages, probabilities)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1), from the whole text alone.
+def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                      names: tuple[str, str] = ("lang_pred", "lang_score")) -> DataFrame:
+    """``docs`` with the predicted language and its score (0 to 1), from the whole text alone.
 
-    A null text or one without letters is ``und`` with score 0. Columns of these names are replaced.
+    A null text or one without letters is ``und`` with score 0. ``names`` are those of the new columns; columns of
+    these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: list[str | None]) -> dict[str, object]:
         languages, scores = shared.value.predict(texts)
-        return {"lang_pred": languages, "lang_score": scores}
+        return dict(zip(names, (languages, scores)))
 
-    return add_columns(docs, compute, [text_col], "lang_pred string, lang_score double")
+    return add_columns(docs, compute, [text_col], f"{quoted(names[0])} string, {quoted(names[1])} double")
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
@@ -231,8 +235,9 @@ def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """``docs`` whose language is one of the model's with at least ``least_score``; the columns stay as they are."""
-    found = identify_language(docs, model)
-    return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least_score))
+    # Names of their own, so that columns called like the usual ones stay.
+    found = identify_language(docs, model, names=("_kept_lang", "_kept_score"))
+    return (found.where((F.col("_kept_lang") != UNDETERMINED) & (F.col("_kept_score") >= least_score))
             .select(*(F.col(quoted(c)) for c in docs.columns)))
 
 

@@ -137,12 +137,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of the text; the first document with a passage keeps it."""
-    found = find_repeats(docs, id_col, text_col, min_words)
+    found = find_repeats(docs, id_col, text_col, min_words).withColumnRenamed("passages", "_to_cut")
 
     def compute(texts: list[str | None], passages: list[list[dict] | None]) -> dict[str, object]:
         return {text_col: [text if not own else _without(text, own) for text, own in zip(texts, passages)]}
 
-    cut = add_columns(docs.join(found, id_col, "left"), compute, [text_col, "passages"], f"{quoted(text_col)} string")
+    cut = add_columns(docs.join(found, id_col, "left"), compute, [text_col, "_to_cut"], f"{quoted(text_col)} string")
     return cut.select(*(F.col(quoted(c)) for c in docs.columns))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -20,6 +21,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the ranks file's vocabulary parts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("start", "most")
+# The library's matcher gives up on longer runs of white space, as it looks ahead from every place in them.
+_LONG_SPACE = re.compile(r"\s{100000,}")
 
 
 class TokenOffsets:
@@ -28,12 +31,24 @@ class TokenOffsets:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
         self._sizes = np.zeros(max(table.values()) + 1, dtype=np.int64)
         self._sizes[list(table.values())] = [len(token) for token in table]
 
+    def _encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last space before a word belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      self._spaces.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            at = end
+        parts.append(self._encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(parts) if at else parts[0]
+
     def spans(self, text: str) -> np.ndarray:
         """(start, end) in code points of each token; a token that begins within a character starts there."""
-        ends = np.cumsum(self._sizes[self._encoding.encode_to_numpy(text, disallowed_special=())])
+        ends = np.cumsum(self._sizes[self._encode(text)])
         raw = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
         if len(raw) == len(text):
             return np.stack([np.concatenate([[0], ends[:-1]]), ends], axis=1) if len(ends) else np.zeros((0, 2), np.int64)
