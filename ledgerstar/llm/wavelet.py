@@ -30,9 +30,9 @@ class WaveletMatrix:
             ones = (rest >> (bits - 1 - level) & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes[level].view(np.uint8)[:len(packed)] = packed
-            low = rest[~ones]
+            low = rest.compress(~ones)
             zeros[level] = len(low)
-            rest = np.concatenate([low, rest[ones]])
+            rest = np.concatenate([low, rest.compress(ones)])
         counts = np.bitwise_count(planes).reshape(bits, -1, _WORDS).sum(axis=2, dtype=np.uint32)
         ranks = np.zeros((bits, counts.shape[1]), dtype="<u4")
         np.cumsum(counts[:, :-1], axis=1, out=ranks[:, 1:])
@@ -110,7 +110,8 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").astype(bool)
             zeros = int(self.zeros[level])
             before = np.empty_like(rest)
-            before[~ones] = rest[:zeros]
-            before[ones] = rest[zeros:] | (1 << (bits - 1 - level))
+            # Places instead of the mask itself: numpy is several times faster with them.
+            before[np.flatnonzero(~ones)] = rest[:zeros]
+            before[np.flatnonzero(ones)] = rest[zeros:] | (1 << (bits - 1 - level))
             rest = before
         return rest
