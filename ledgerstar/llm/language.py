@@ -21,9 +21,7 @@ from ledgerstar.llm.columns import add_columns, held, quoted
 MODEL_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 SPACE = "▁"  # marks the start of a word in the vocabulary
-# Signs such as ½ or ① count as word characters in patterns, but they are no letters.
-_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_SIGNS}]+")
+_WORD = re.compile(r"[^\W\d_]+")  # also takes signs such as ½ or ①, which are no letters
 _RUN = 48  # longer runs of letters are scored in parts of this length, so that no probability vanishes
 _SCALE = 12.0  # per character, for the same reason; it cancels out between languages
 _FLOOR = 1e-6  # probability of a character that no piece covers
@@ -179,8 +177,9 @@ class LanguageModel:
         totals, sizes = scorer.score(texts)
         best = totals.argmax(axis=1)
         shares = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        return ([self.languages[b] if n else UNDETERMINED for b, n in zip(best, sizes)],
-                [float(p) if n else 0.0 for p, n in zip(shares, sizes)])
+        lettered = [n > 0 and any(map(str.isalpha, text)) for text, n in zip(texts, sizes)]  # stops at the first letter
+        return ([self.languages[b] if known else UNDETERMINED for b, known in zip(best, lettered)],
+                [float(p) if known else 0.0 for p, known in zip(shares, lettered)])
 
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
