@@ -1,78 +1,97 @@
-"""Revenue in one reporting currency, converting foreign-currency lines at their day's rate.
+"""Revenue of the whole group in euros: own lines, and those of the branch that bills in other currencies.
 
-Rates are quotes (rate_date, currency, rate): units of the reporting currency per unit of
-``currency``. A line converts at the latest quote on or before its invoice date, so weekends and
-holidays carry the previous quote forward.
-
-The as-of lookup is done without a range join: each quote is expanded to the days it is valid
-(until the next quote, or the currency's last invoice date) and lines are equi-joined on
-(currency, invoice_date). The daily table has one row per currency and calendar day — bounded by
-the calendar, not by the number of lines — so a currency holding most lines never piles into one
-join partition the way a range join keyed on currency would.
+A branch line converts at its currency's rate of the invoice day or, on days without one, at the latest earlier
+rate. Rates are spread over the days on which they hold and joined by (currency, day): that table has one row per
+currency and calendar day, so a currency with most of the lines never meets its rates in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerstar.functions.measures import sorted_small
+from ledgerstar.functions.measures import dbl, month_text, sorted_small
+from ledgerstar.session import new_work_dir
 from ledgerstar.sources.tables import read_sales, table_path
+from ledgerstar.sources.versioned import write_version
+
+EURO = "EUR"
 
-RATE_SCHEMA = T.StructType([
-    T.StructField("rate_date", T.DateType()),
-    T.StructField("currency", T.StringType()),
-    T.StructField("rate", T.DecimalType(18, 8)),
-])
 
+def daily_rates(rates: DataFrame, last_day: Column) -> DataFrame:
+    """(currency, invoice_date, rate): each published rate on every day up to the next one, the newest up to ``last_day``.
+
+    Copies of a rate count once.
+    """
+    published = rates.groupBy("currency", "rate_date").agg(F.max("rate_to_eur").alias("rate"))
+    following = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.greatest(last_day, "rate_date"))
+    return (published.withColumn("_until", until)
+            .select("currency", F.explode(F.sequence("rate_date", "_until")).alias("invoice_date"), "rate"))
 
-def line_currency(reporting: str) -> F.Column:
-    """The line's currency, upper-cased and trimmed; a missing currency is the reporting currency."""
-    return F.coalesce(F.upper(F.trim(F.col("currency"))), F.lit(reporting))
+
+def group_lines(sales: DataFrame, branch: DataFrame, rates: DataFrame) -> DataFrame:
+    """All lines of both companies with ``is_branch`` and ``revenue_eur``, which is null where no rate is known.
+
+    Own lines are in euros, whatever their currency column says. Currencies of the branch are compared as they are written.
+    """
+    in_euro = F.col("line_total").cast("decimal(38,8)")
+    columns = [c for c in branch.columns if c in sales.columns]
+    own = sales.select(*columns, F.lit(False).alias("is_branch"), in_euro.alias("revenue_eur"))
+    home = branch.where(F.col("currency") == EURO).select(*columns, F.lit(True).alias("is_branch"), in_euro.alias("revenue_eur"))
+    foreign = branch.where(~F.col("currency").eqNullSafe(EURO))
+    days = daily_rates(rates, branch.agg(F.max("invoice_date")).scalar())
+    converted = (foreign.join(days, ["currency", "invoice_date"], "left")
+                 .select(*columns, F.lit(True).alias("is_branch"), (F.col("line_total") * F.col("rate")).cast("decimal(38,8)").alias("revenue_eur")))
+    return own.unionByName(home).unionByName(converted)
 
 
-def daily_rates(rates: DataFrame, sales: DataFrame, reporting: str = "EUR") -> DataFrame:
-    """(currency, day, rate): each quote carried forward to the day before the next quote, the last
-    one to the currency's last invoice date."""
-    quotes = (rates.select(F.upper(F.trim("currency")).alias("currency"), "rate_date", "rate")
-              .groupBy("currency", "rate_date").agg(F.max("rate").alias("rate")))
-    horizon = (sales.select(line_currency(reporting).alias("currency"), "invoice_date")
-               .groupBy("currency").agg(F.max("invoice_date").alias("last_day")))
-    nxt = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    spans = (quotes.withColumn("next_date", nxt).join(horizon, "currency", "left")
-             .withColumn("valid_to", F.coalesce(F.date_sub("next_date", 1), F.greatest("last_day", "rate_date"))))
-    return spans.select("currency", F.explode(F.sequence("rate_date", "valid_to")).alias("day"), "rate")
+def unconverted_lines(lines: DataFrame) -> DataFrame:
+    """The branch's lines without a rate on or before their day, with their currency."""
+    return lines.where("revenue_eur is null").drop("is_branch", "revenue_eur")
 
 
-def revenue_in_reporting_currency(sales: DataFrame, rates: DataFrame, reporting: str = "EUR") -> DataFrame:
-    """Monthly revenue in ``reporting`` currency.
+def revenue_in_reporting_currency(lines: DataFrame) -> DataFrame:
+    """Monthly revenue in euros of own and branch lines (see :func:`group_lines`).
 
-    Output per invoice month: lines, foreign_lines (not in the reporting currency), unconverted_lines
-    (foreign lines without a rate on or before their day; left out of the revenue and counted here so
-    nothing disappears silently) and revenue (reporting-currency lines as they are plus converted
-    foreign lines, exact decimals, rounded half away from zero to cents).
+    Branch lines without a rate are counted in ``unconverted_lines`` and left out of the revenue; nothing is rounded.
     """
-    lines = sales.select("invoice_date", "line_total", line_currency(reporting).alias("currency"))
-    is_home = F.col("currency") == reporting
-    # Lines in the reporting currency, usually most of them, need no rate and stay out of the join.
-    home = lines.where(is_home).withColumn("rate", F.lit(None).cast("decimal(18,8)"))
-    daily = daily_rates(rates, sales, reporting).withColumnRenamed("day", "invoice_date")
-    foreign = lines.where(~is_home).join(daily, ["currency", "invoice_date"], "left").select(*home.columns)
-    converted = F.when(is_home, F.col("line_total").cast("decimal(28,8)")).otherwise(F.col("line_total") * F.col("rate"))
-    g = (home.unionByName(foreign).groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"))
-         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(~is_home).alias("foreign_lines"),
-              F.count_if(~is_home & F.col("rate").isNull()).alias("unconverted_lines"),
-              F.sum(converted).alias("rev")))
-    return (g.select("month", "lines", "foreign_lines", "unconverted_lines",
-                     F.round("rev", 2).cast("double").alias("revenue"))
+    revenue = lambda of: F.coalesce(F.sum(F.when(of, F.col("revenue_eur"))), F.lit(0))
+    return (lines.groupBy(month_text().alias("month"))
+            .agg(revenue(~F.col("is_branch")).alias("home"), revenue(F.col("is_branch")).alias("branch"),
+                 F.count_if(F.col("revenue_eur").isNull()).alias("unconverted_lines"))
+            .select("month", dbl("home").alias("home_revenue"), dbl("branch").alias("branch_revenue_eur"),
+                    dbl(F.col("home") + F.col("branch")).alias("revenue_eur"), "unconverted_lines")
             .transform(sorted_small, "month"))
 
 
+def read_group_lines(spark: SparkSession, star_dir: str) -> DataFrame:
+    branch, rates = (spark.read.parquet(table_path(star_dir, name)) for name in ("branch_sales", "exchange_rates"))
+    return group_lines(read_sales(spark, star_dir), branch, rates)
+
+
 def run_revenue_in_reporting_currency(spark: SparkSession, star_dir: str) -> DataFrame:
-    """Monthly revenue in EUR of the company's own lines and those of the branch that bills in other currencies."""
-    columns = ("invoice_date", "line_total", "currency")
-    branch = spark.read.parquet(table_path(star_dir, "branch_sales"))
-    rates = spark.read.parquet(table_path(star_dir, "exchange_rates"))
-    return revenue_in_reporting_currency(read_sales(spark, star_dir).select(*columns).unionByName(branch.select(*columns)),
-                                         rates.select("rate_date", "currency", F.col("rate_to_eur").alias("rate")))
+    """Monthly revenue in euros; lines without a rate are stored as a table of their own for follow-up."""
+    lines = read_group_lines(spark, star_dir)
+    write_version(unconverted_lines(lines), new_work_dir(spark, "unconverted_lines"))
+    return revenue_in_reporting_currency(lines)
+
+
+GROUP_LINES_SQL = """
+SELECT invoice_date, recorded_at, false AS is_branch, CAST(line_total AS DECIMAL(38,8)) AS revenue_eur FROM fact_sales
+UNION ALL
+SELECT b.invoice_date, b.recorded_at, true,
+       CASE WHEN b.currency = 'EUR' THEN CAST(b.line_total AS DECIMAL(38,8))
+            ELSE CAST(b.line_total AS DECIMAL(18,2)) * (SELECT max_by(r.rate_to_eur, r.rate_date) FROM exchange_rates r
+                                  WHERE r.currency = b.currency AND r.rate_date <= b.invoice_date) END
+FROM branch_sales b
+"""
+
+REVENUE_IN_REPORTING_CURRENCY_SQL = f"""
+SELECT strftime(invoice_date, '%Y-%m') AS month,
+       CAST(coalesce(sum(revenue_eur) FILTER (WHERE NOT is_branch), 0) AS DOUBLE) AS home_revenue,
+       CAST(coalesce(sum(revenue_eur) FILTER (WHERE is_branch), 0) AS DOUBLE) AS branch_revenue_eur,
+       CAST(coalesce(sum(revenue_eur), 0) AS DOUBLE) AS revenue_eur,
+       CAST(count(*) FILTER (WHERE revenue_eur IS NULL) AS BIGINT) AS unconverted_lines
+FROM ({GROUP_LINES_SQL}) GROUP BY 1 ORDER BY 1
+"""

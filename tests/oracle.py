@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-STAR_TABLES = ("fact_sales", "order_lines", "dim_customer", "dim_product", "dim_sales_rep", "fact_budget")
+STAR_TABLES = ("fact_sales", "order_lines", "dim_customer", "dim_product", "dim_sales_rep", "fact_budget", "branch_sales", "exchange_rates")
 
 
 def duck_connection(star_dir: str) -> duckdb.DuckDBPyConnection:

@@ -190,20 +190,6 @@ def test_line_total_mismatch_rounding(spark):
     assert out[0].expected_total == Decimal("605.22") and out[0].difference == Decimal("-0.22")
 
 
-def test_currency_conversion_carries_rates_forward(spark):
-    from ledgerstar.plans.currency import RATE_SCHEMA, revenue_in_reporting_currency
-    # made-up Swiss franc lines and quotes for the test
-    rows = [X.line(invoice_id="a", invoice_date="2024-01-05", unit_price="100.00", currency="CHF"),
-            X.line(invoice_id="b", invoice_date="2024-01-08", unit_price="100.00", currency="chf "),
-            X.line(invoice_id="c", invoice_date="2024-01-08", unit_price="10.00", currency=None),
-            X.line(invoice_id="d", invoice_date="2024-01-02", unit_price="50.00", currency="CHF")]
-    rates = spark.createDataFrame([(dt.date(2024, 1, 4), "CHF", Decimal("1.05")),
-                                   (dt.date(2024, 1, 8), "CHF", Decimal("1.10"))], RATE_SCHEMA)
-    out = revenue_in_reporting_currency(X.sales(spark, rows), rates).collect()
-    assert [(r.month, r.lines, r.foreign_lines, r.unconverted_lines, r.revenue) for r in out] == [
-        ("2024-01", 4, 3, 1, 225.0)]
-
-
 def test_rep_without_known_customers_has_zero_accounts(spark):
     rows = [X.line(invoice_id="a", customer_id=None, rep_id="V1"), X.line(invoice_id="b", customer_id="K1", rep_id="V2")]
     reps_df = X.reps(spark, [("V1", "Anna", "DE-Nord"), ("V2", "Bert", "DE-Nord")])

@@ -9,7 +9,7 @@ import pytest
 
 from tests.oracle import compare_with_sql
 
-MODULES = ("revenue", "customers", "activity", "products", "baskets", "regions", "kpis", "views", "quality", "feed", "jobs")
+MODULES = ("revenue", "customers", "activity", "products", "baskets", "regions", "kpis", "views", "quality", "feed", "jobs", "currency", "periods")
 
 
 def _cases():
