@@ -3,11 +3,13 @@
 Every edit of a word breaks only the few runs of words in a row that hold it. So a passage with few
 enough edits still shares a known number of runs with its item, at nearly the same distance from where
 the item would start. Only places with that many shared runs are compared with the item, by an exact
-edit distance: no passage within the allowed edits is missed, whatever the item's length.
+edit distance: no passage within the allowed edits is missed, whatever the item's length. Items too short for
+an edit have to occur word for word. In scripts written without spaces, every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -20,14 +22,16 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.columns import add_columns, held, quoted
 
 MAX_EDITS = 0.2  # of an item's words
-MIN_WORDS = 5  # fewer words are ordinary language rather than a benchmark item
 RUN_WORDS = 3
-BLOCK_CHARS = 16_000_000  # of items that one pass over the documents looks for
+BLOCK_WORDS = 250_000  # of items that one pass over the documents looks for; each takes about 1 KB in every Python worker
+# Thai, Lao, Myanmar and Khmer letters, kana, and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 _LEAKS = "_leaks_found"  # no column of the documents
 
 
 def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    text = (text or "").lower()
+    return (text if text.isascii() else _UNSPACED.sub(r" \1 ", text)).split()
 
 
 def edits_within(item: list[str], words: list[str]) -> int:
@@ -111,11 +115,12 @@ def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, min_words: in
     items = (benchmark.select(F.col(quoted(id_col)).cast("long").alias("item"), F.col(quoted(text_col)).alias("text"))
              .where("text is not null").distinct())
     for row in items.toLocalIterator():
-        if len(words_of(row["text"])) < min_words:
+        words = len(words_of(row["text"]))
+        if words < max(1, min_words):
             continue
         block.append((row["item"] if row["item"] is not None else -1, row["text"]))
-        size += len(row["text"])
-        if size >= BLOCK_CHARS:
+        size += words
+        if size >= BLOCK_WORDS:
             yield sorted(block)
             block, size = [], 0
     if block:
@@ -134,11 +139,12 @@ def _with_leaks(docs: DataFrame, items: list[tuple[int, str]], text_col: str, ma
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", max_edits: float = MAX_EDITS,
-               min_words: int = MIN_WORDS) -> DataFrame:
+               min_words: int = 1) -> DataFrame:
     """(id, item_id, edits): each document with each benchmark item that it contains.
 
     ``edits`` is the smallest number of changed words found, at most ``max_edits`` of the item's words.
-    Items without text or with under ``min_words`` words are passed over; a null item id comes back as -1.
+    Items without a word are passed over; a null item id comes back as -1. An item of one or two ordinary words is
+    found in every document that uses them: a higher ``min_words`` leaves such items out.
     Clean documents give no row, repeated documents one each.
     """
     texts = docs.select(F.col(quoted(id_col)).alias(id_col), F.col(quoted(text_col)).alias("text"))
@@ -151,7 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                      item_text_col: str = "text", max_edits: float = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
+                      item_text_col: str = "text", max_edits: float = MAX_EDITS, min_words: int = 1) -> DataFrame:
     """``docs`` without the rows that contain an item of ``benchmark``; columns and other rows stay as they are."""
     columns = [F.col(quoted(c)) for c in docs.columns]
     for items in _item_blocks(benchmark, item_col, item_text_col, min_words):
