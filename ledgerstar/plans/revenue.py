@@ -14,7 +14,7 @@ from ledgerstar.functions.measures import (
     dbl, month_text, round_half_away, rounded_pct, rounded_ratio, sorted_small, sql_rounded_pct,
     sql_rounded_ratio,
 )
-from ledgerstar.operators.aggregates import aggregate_with_distincts
+from ledgerstar.operators.aggregates import aggregate_with_distincts, combine_by_key
 from ledgerstar.sources.tables import read_star
 
 
@@ -228,19 +228,22 @@ FROM j ORDER BY year, month, category, region
 def revenue_rollup_by_period(sales: DataFrame) -> DataFrame:
     """Revenue, orders and units per month with quarter, year and grand-total subtotals.
 
-    Lines are first reduced to (month, invoice) so that the rollup's expansion works on invoices,
-    not lines; orders stay exact distinct counts at every level.
+    Orders are exact distinct counts at every level. Invoices with lines in the same months, mostly a single one, are
+    counted first, so that the subtotals are made from a few sets of months and not for each invoice.
     """
-    per_invoice = (sales
-                   .groupBy(F.year("invoice_date").alias("year"), F.quarter("invoice_date").alias("quarter"),
-                            F.month("invoice_date").alias("month"), "invoice_id")
-                   .agg(F.sum("line_total").alias("rev"), F.sum("quantity").alias("units")))
-    level = (F.when(F.grouping_id() == 0, "month").when(F.grouping_id() == 1, "quarter")
-             .when(F.grouping_id() == 3, "year").otherwise("total"))
-    return (per_invoice.rollup("year", "quarter", "month")
-            .agg(F.sum("rev").alias("rev"), F.count_distinct("invoice_id").alias("orders"),
-                 F.sum("units").alias("units"), level.alias("level"))
-            .select("level", "year", "quarter", "month", dbl("rev").alias("revenue"), "orders",
+    period = ["year", "quarter", "month"]
+    lines = sales.select(*(f("invoice_date").alias(c) for f, c in zip((F.year, F.quarter, F.month), period)), "invoice_id", "line_total", "quantity")
+    sums = (lines.groupBy(*period).agg(F.sum("line_total").alias("rev"), F.sum("quantity").alias("units"))
+            .rollup(*period).agg(F.grouping_id().alias("_level"), F.sum("rev").alias("rev"), F.sum("units").alias("units")))
+    alike = (lines.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(F.sort_array(F.collect_set(F.struct(*period))).alias("_months"))
+             .groupBy("_months").agg(F.count(F.lit(1)).alias("_invoices")))
+    orders = (alike.select("_months", "_invoices", F.inline("_months")).rollup("_months", *period)
+              .agg(F.grouping_id().alias("_level"), F.max("_invoices").alias("_invoices"))
+              .where(F.col("_level") < 8)  # without the total over all sets
+              .groupBy(*period, "_level").agg(F.sum("_invoices").alias("orders")))
+    level = F.when(F.col("_level") == 0, "month").when(F.col("_level") == 1, "quarter").when(F.col("_level") == 3, "year").otherwise("total")
+    return (combine_by_key([sums, orders], [*period, "_level"])
+            .select(level.alias("level"), *period, dbl("rev").alias("revenue"), F.coalesce("orders", F.lit(0)).alias("orders"),
                     F.col("units").cast("bigint").alias("units"))
             .transform(sorted_small, F.col("year").asc_nulls_last(), F.col("quarter").asc_nulls_last(),
                      F.col("month").asc_nulls_last()))
