@@ -23,3 +23,16 @@ def test_reading_more_lines_gives_more_and_not_larger_tasks(spark, sf0001, monke
     finally:
         spark.conf.set(name, before)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_adaptive_execution_does_not_put_many_lines_back_into_one_task(spark):
+    names = "spark.sql.shuffle.partitions", session.LEAST_PARTS
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        session.size_shuffles(spark, 5_000_000)
+        per_task = (spark.range(5_000_000).select(F.col("id").cast("string")).repartition("id")
+                    .groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("lines")))
+        assert max(r["lines"] for r in per_task.collect()) < 2 * session.LINES_PER_TASK
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
