@@ -12,6 +12,7 @@ each task writes few partition folders, and each file is sorted by date_key.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,20 +191,28 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.Struc
                                 T.StructField("row_count", T.LongType())])
 
 
+REPORTS_AT_ONCE = 4
+
+
 def export_report_pack(star: Star, out_dir: str, names: list[str] | None = None) -> DataFrame:
     """Run the report pack, write each result to ``out_dir/<report>/`` and return the manifest
     (report, status, row_count). A failing report is recorded as 'failed' with 0 rows and the others
-    continue, with the error in the log; empty results are written and counted as 0. The manifest is stored in ``out_dir/_manifest``."""
+    continue, with the error in the log; empty results are written and counted as 0. The manifest is stored in ``out_dir/_manifest``.
+
+    Some reports run at once, as each ends in steps of few tasks that leave most of a cluster idle."""
     spark = star.sales.sparkSession
     pack = report_pack()
-    rows = []
-    for name in names or list(pack):
+
+    def run(name: str) -> tuple[str, str, int]:
         try:
             path = write_version(pack[name](star), f"{out_dir}/{name}")
-            rows.append((name, "ok", spark.read.parquet(path).count()))
+            return name, "ok", spark.read.parquet(path).count()
         except Exception:
             LOG.exception("report %s failed", name)
-            rows.append((name, "failed", 0))
+            return name, "failed", 0
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        rows = list(pool.map(run, names or list(pack)))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     path = write_version(manifest.coalesce(1), f"{out_dir}/_manifest")
     return spark.read.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ledgerstar.plans.quality import FACT_COLUMNS
 from ledgerstar.sources.months import read_months
 from ledgerstar.sources.tables import read_star
 from ledgerstar.sources.versioned import committed_versions, read_latest, write_version
+from tests import rows as X
 
 
 @pytest.fixture(scope="module")
@@ -208,3 +210,15 @@ def test_versions_follow_each_other_when_the_clock_is_behind(spark, star, monkey
     monkeypatch.setattr(time, "time", lambda: 1.0)
     second = write_version(star.reps, table_dir)
     assert committed_versions(spark, table_dir)[-1].endswith(second.rpartition("/")[2])
+
+
+def test_reports_of_the_pack_run_at_once(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def report(star):
+        both.wait()
+        return spark.range(3)
+
+    monkeypatch.setattr(jobs, "report_pack", lambda: {"first": report, "second": report})
+    out = jobs.export_report_pack(X.star(spark, X.sales(spark, [X.line()])), str(tmp_path))
+    assert {tuple(r) for r in out.collect()} == {("first", "ok", 3), ("second", "ok", 3)}
