@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerstar.operators.hot_keys import HOT_LINES, left_join_spread
 from ledgerstar.plans.quality import FACT_COLUMNS, booking_delay_days
+from ledgerstar.session import checkpoint_root
 from ledgerstar.sources import schema as S
 from ledgerstar.sources.versioned import committed_versions, has_tag, partition_folders, write_version
 from ledgerstar.streaming.feeds import batch_tag, file_stream, start_stream, tagged_path
@@ -64,6 +66,12 @@ def _since(spark: SparkSession, table_dir: str, schema: str, day: dt.date | None
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def visits_since(visits: DataFrame, since: DataFrame, hot_visits: int = HOT_LINES) -> DataFrame:
+    """The visits from each customer's day ``_since`` on. Those of very large accounts stay spread over the tasks."""
+    return (left_join_spread(visits, since, "customer_id", visits, hot_lines=hot_visits)
+            .where(F.col("day") >= F.col("_since")).drop("_since"))
+
+
 def _changed_sessions(spark: SparkSession, state_dir: str, new: DataFrame, gap_days: int) -> DataFrame:
     """All sessions that the ``new`` visits belong to, from all visits since these sessions began."""
     touched = new.groupBy("customer_id").agg(F.min("day").alias("_first"))
@@ -74,9 +82,10 @@ def _changed_sessions(spark: SparkSession, state_dir: str, new: DataFrame, gap_d
     joined = (_current(_since(spark, f"{state_dir}/sessions", SESSIONS, first - dt.timedelta(gap_days)).join(touched, "customer_id", "left_semi"))
               .join(touched, "customer_id").where(F.col("session_end") >= reach)
               .groupBy("customer_id").agg(F.min("session_start").alias("_start")))
-    since = touched.join(joined, "customer_id", "left").select("customer_id", F.least("_first", "_start").alias("_since"))
+    checkpoint_root(spark)
+    since = touched.join(joined, "customer_id", "left").select("customer_id", F.least("_first", "_start").alias("_since")).checkpoint()
     visits = _since(spark, f"{state_dir}/visits", VISITS, since.agg(F.min("_since")).first()[0])
-    return sessions_of(visits.join(since, "customer_id").where(F.col("day") >= F.col("_since")).drop("_since"), gap_days)
+    return sessions_of(visits_since(visits, since), gap_days)
 
 
 def start_buying_sessions(spark: SparkSession, source_dir: str, state_dir: str, gap_days: int = 7, late_days: int = 7,

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerstar.sources.tables import read_star
 from ledgerstar.streaming import sessions
@@ -64,3 +65,21 @@ def test_given_sales(spark, tmp_path, odd_dir):
     early = f"coalesce(year(recorded_at) * 10000 + month(recorded_at) * 100 + day(recorded_at), 0) <= {half}"
     run_in_parts(spark, [sales.where(early), sales.where(f"not ({early})")], tmp_path)
     assert_sessions(spark, sales.collect(), str(tmp_path / "state"))
+
+
+def test_visits_of_a_large_account_are_spread_over_tasks(spark):
+    day = dt.date(2024, 1, 1)
+    visits = spark.createDataFrame([("K1", day + dt.timedelta(i % 50), f"RE{i}", 1, None) for i in range(300)]
+                                   + [("K2", day, "RE1", 1, None), ("K2", day + dt.timedelta(9), "RE2", 1, None), ("K3", day, "RE3", 1, None)], sessions.VISITS)
+    since = spark.createDataFrame([("K1", day + dt.timedelta(10)), ("K2", day + dt.timedelta(9))], "customer_id string, _since date")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        rows = sessions.visits_since(visits, since, hot_visits=100).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r["invoice_id"] for r in rows if r["customer_id"] == "K1") == sorted(f"RE{i}" for i in range(300) if i % 50 >= 10)
+    assert [r["invoice_id"] for r in rows if r["customer_id"] != "K1"] == ["RE2"]
+    assert len({r["task"] for r in rows if r["customer_id"] == "K1"}) > 1
